@@ -100,12 +100,14 @@ def ngram_range(tokens: Column | str, prefix: str, max_n: int = DEFAULT_MAX_N) -
     if max_n < 2:
         return EMPTY_STRINGS
     size = F.size(t)
+
+    def gram_of_length(n: int):
+        # A one-argument lambda: transform treats a second argument as the index.
+        return lambda i: F.concat(F.lit(prefix), F.array_join(F.slice(t, i, n), "_"))
+
     per_n = []
     for n in range(2, max_n + 1):
-        grams = F.transform(
-            F.sequence(F.lit(1), size - n + 1),
-            lambda i, n=n: F.concat(F.lit(prefix), F.array_join(F.slice(t, i, n), "_")),
-        )
+        grams = F.transform(F.sequence(F.lit(1), size - n + 1), gram_of_length(n))
         per_n.append(F.when(size >= n, grams).otherwise(EMPTY_STRINGS))
     return F.concat(*per_n) if len(per_n) > 1 else per_n[0]
 

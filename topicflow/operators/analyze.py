@@ -75,3 +75,9 @@ def exploded_terms(df: DataFrame, keys: list[str], terms_col: str = "terms") ->
         df.select(*keys, F.posexplode_outer(terms_col).alias("pos", "term"))
         .where(F.col("pos").isNotNull())
     )
+
+
+def term_occurrences(df: DataFrame, keys: list[str], extra: list[str] = (), terms_col: str = "terms") -> DataFrame:
+    """``(keys..., extra..., term)`` per term occurrence, plus one NULL-term row per
+    article without terms, so that every article reaches per-article aggregates."""
+    return df.select(*keys, *extra, F.explode_outer(terms_col).alias("term"))

@@ -3,21 +3,27 @@
 The matrix is used as stored, never normalized: ``score[d, t]`` is the sum
 over the document's known terms of ``n[d, w] * weight[w, t]``, and a topic
 mix divides each score by the document's total.  This is a linear projection
-of counts, not an inference by the model.  The product is a join on
-``term_id`` and a sum per (document, topic); the per-document total is a
-window over the same document key, so no extra exchange is needed once the
-scores are grouped.
+of counts, not an inference by the model.
+
+The matrix is reshaped once into a "wide" lookup, one row per term with its
+k weights as an array.  Each term occurrence (or count row) is joined to
+that lookup and the k scores of a document are k sums in a single
+per-document aggregate.  The aggregate groups by the document key, which the
+article rows are already partitioned by, so scoring adds no shuffle of its
+own when the lookup is broadcast; articles without any known term still
+reach the aggregate (left joins) and come out with NULL shares.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicflow.session import bounded_values
 
-# A topic model has a handful of topics; the ids become a literal array.
-MAX_TOPICS = 10_000
+# A topic model has a handful of topics; the ids become a literal array and
+# each topic one sum of the per-document aggregate.
+MAX_TOPICS = 1_000
 
 
 def topic_ids(topic_weights: DataFrame) -> list[int]:
@@ -25,66 +31,119 @@ def topic_ids(topic_weights: DataFrame) -> list[int]:
     return sorted(bounded_values(topic_weights, "topic", MAX_TOPICS, "topic_weights.topic"))
 
 
-def topic_scores(counts: DataFrame, topic_weights: DataFrame, keys: list[str]) -> DataFrame:
-    """``(keys..., topic, score)`` for documents with at least one known term."""
-    matrix = topic_weights.select("term_id", "topic", "weight")
-    return (
-        counts.join(matrix, "term_id")
-        .groupBy(*keys, "topic")
-        .agg(F.sum(F.col("n") * F.col("weight")).alias("score"))
-    )
+def wide_matrix(topic_weights: DataFrame, topics: list[int]) -> DataFrame:
+    """``term_id, w``: each term's weights in ``topics`` order, 0 where absent."""
+    weights = [
+        F.coalesce(F.max(F.when(F.col("topic") == t, F.col("weight"))), F.lit(0.0)) for t in topics
+    ]
+    return topic_weights.groupBy("term_id").agg(F.array(*weights).alias("w"))
 
 
-def normalize_shares(scores: DataFrame, keys: list[str]) -> DataFrame:
-    """``(keys..., topic, topic_share)``: scores over their document total; NULL for a zero total."""
-    total = F.sum("score").over(Window.partitionBy(*keys))
-    return scores.select(*keys, "topic", F.try_divide(F.col("score"), total).alias("topic_share"))
+def term_weights(vocab_ids: DataFrame, topic_weights: DataFrame, topics: list[int], shift: int = 0) -> DataFrame:
+    """``term, term_id, w``: every vocabulary term with the matrix row at ``term_id + shift``.
 
+    ``w`` is NULL for a term whose matrix row is missing.
+    """
+    wide = wide_matrix(topic_weights, topics).withColumnRenamed("term_id", "_row")
+    return vocab_ids.join(wide, (F.col("term_id") + shift) == F.col("_row"), "left").select("term", "term_id", "w")
 
-def topic_mix(
-    docs: DataFrame, counts: DataFrame, topic_weights: DataFrame, keys: list[str], extra: list[str] = ()
+
+def document_scores(
+    rows: DataFrame, keys: list[str], topics: list[int], multiplier: Column | None = None, extra: list[str] = ()
 ) -> DataFrame:
-    """One row per document of ``docs`` and topic, with NULL shares when nothing is known.
+    """Per document: ``scores`` (k sums of ``multiplier * w``), ``n_known``, ``missing``.
 
-    ``docs`` carries ``keys`` plus any ``extra`` columns to pass through.  The
-    topic ids are a short literal list, so every document expands to its k
-    rows in place, without a join against a topic table.
+    ``rows`` carries ``keys``, ``term_id`` (NULL for an unknown term), ``w``
+    (NULL when the matrix has no row) and any ``extra`` columns, which are
+    constant per document and passed through.  ``n_known`` counts rows with a
+    term id; ``missing`` is true when a known term found no matrix row.
     """
-    topics = topic_ids(topic_weights)
-    frame = docs.select(*keys, *extra, F.explode(F.array(*[F.lit(t) for t in topics])).alias("topic"))
-    scores = topic_scores(counts, topic_weights, keys)
-    joined = frame.join(scores, [*keys, "topic"], "left")
-    total = F.sum("score").over(Window.partitionBy(*keys))
-    return joined.select(
-        *keys,
-        *extra,
-        F.col("topic").cast("int").alias("topic"),
-        F.try_divide(F.coalesce(F.col("score"), F.lit(0.0)), total).alias("topic_share"),
+    m = multiplier if multiplier is not None else F.lit(1.0)
+    sums = [F.coalesce(F.sum(m * F.col("w")[i]), F.lit(0.0)) for i in range(len(topics))]
+    return rows.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in extra],
+        F.array(*sums).alias("scores"),
+        F.count("term_id").alias("n_known"),
+        F.coalesce(F.max(F.col("term_id").isNotNull() & F.col("w").isNull()), F.lit(False)).alias("missing"),
     )
 
 
-def shifted_topic_mix(
-    docs: DataFrame, counts: DataFrame, topic_weights: DataFrame, keys: list[str], extra: list[str] = ()
+def _explode_topics(per_doc: DataFrame, keys: list[str], extra: list[str], topics: list[int], value: Column, name: str) -> DataFrame:
+    topic_array = F.array(*[F.lit(t) for t in topics])
+    # The outer form keeps the optimizer from inferring a non-empty filter that
+    # would evaluate ``value`` twice; k >= 1, so no row is NULL-padded.
+    exploded = per_doc.select(*keys, *extra, F.posexplode_outer(value).alias("_i", name))
+    return exploded.select(*keys, *extra, topic_array[F.col("_i")].cast("int").alias("topic"), name)
+
+
+def scores_rows(per_doc: DataFrame, keys: list[str], topics: list[int]) -> DataFrame:
+    """``(keys..., topic, score)`` for documents with at least one known term."""
+    known = per_doc.where(F.col("n_known") > 0)
+    return _explode_topics(known, keys, [], topics, F.col("scores"), "score")
+
+
+def shares_of(scores: Column) -> Column:
+    """Each score over the sum of the array; NULL shares when the sum is 0."""
+    total = F.aggregate(scores, F.lit(0.0), lambda acc, s: acc + s)
+    return F.transform(scores, lambda s: F.try_divide(s, total))
+
+
+def share_rows(
+    per_doc: DataFrame, keys: list[str], topics: list[int], extra: list[str] = (), null_when_missing: bool = False
+) -> DataFrame:
+    """``(keys..., extra..., topic, topic_share)``, k rows per document."""
+    staged = per_doc.withColumn("_shares", shares_of(F.col("scores")))
+    if null_when_missing:
+        staged = staged.withColumn(
+            "_shares",
+            F.when(F.col("missing"), F.transform("scores", lambda s: F.lit(None).cast("double"))).otherwise(F.col("_shares")),
+        )
+    return _explode_topics(staged, keys, list(extra), topics, F.col("_shares"), "topic_share")
+
+
+def article_scores(
+    occurrences: DataFrame,
+    vocab_ids: DataFrame,
+    topic_weights: DataFrame,
+    keys: list[str],
+    extra: list[str] = (),
+    shift: int = 0,
+) -> tuple[DataFrame, list[int]]:
+    """Per-article scores from term occurrences ``(keys..., extra..., term)``.
+
+    Occurrences with a NULL term (articles without terms) keep the article
+    in the result with zero scores.
+    """
+    topics = topic_ids(topic_weights)
+    lookup = term_weights(vocab_ids, topic_weights, topics, shift)
+    joined = occurrences.join(lookup, "term", "left")
+    return document_scores(joined, keys, topics, extra=list(extra)), topics
+
+
+def topic_mix(
+    occurrences: DataFrame,
+    vocab_ids: DataFrame,
+    topic_weights: DataFrame,
+    keys: list[str],
+    extra: list[str] = (),
+    shifted: bool = False,
 ) -> DataFrame:
-    """As ``topic_mix``, but each term id ``w`` meets matrix row ``w + 1``.
+    """k rows per article of ``occurrences`` with its topic share.
 
-    Reproduces results whose bags were one id ahead of the matrix.  A
-    document with a known term that has no matrix row at ``w + 1`` gets NULL
+    With ``shifted``, each term id ``w`` meets matrix row ``w + 1``, as older
+    results did; an article with a known term lacking that row gets NULL
     shares for every topic.
     """
-    matrix_terms = topic_weights.select("term_id").distinct().withColumn("_has_row", F.lit(True))
-    shifted = counts.withColumn("term_id", F.col("term_id") + 1)
-    flagged = shifted.join(matrix_terms, "term_id", "left")
-    missing = flagged.groupBy(*keys).agg(F.max(F.col("_has_row").isNull()).alias("_missing"))
-    mix = topic_mix(docs, shifted, topic_weights, keys, extra)
-    return mix.join(missing, keys, "left").select(
-        *keys,
-        *extra,
-        "topic",
-        F.when(F.coalesce(F.col("_missing"), F.lit(False)), F.lit(None).cast("double"))
-        .otherwise(F.col("topic_share"))
-        .alias("topic_share"),
-    )
+    per_doc, topics = article_scores(occurrences, vocab_ids, topic_weights, keys, extra, 1 if shifted else 0)
+    return share_rows(per_doc, keys, topics, extra, null_when_missing=shifted)
+
+
+def count_scores(counts: DataFrame, topic_weights: DataFrame, keys: list[str]) -> tuple[DataFrame, list[int]]:
+    """Per-document scores from count rows ``(keys..., term_id, n)``."""
+    topics = topic_ids(topic_weights)
+    wide = wide_matrix(topic_weights, topics)
+    joined = counts.join(wide, "term_id", "left")
+    return document_scores(joined, keys, topics, multiplier=F.col("n").cast("double")), topics
 
 
 def top_topic_terms(topic_weights: DataFrame, n: int = 20) -> DataFrame:
@@ -94,6 +153,8 @@ def top_topic_terms(topic_weights: DataFrame, n: int = 20) -> DataFrame:
     a window whose ``rank <= n`` filter the optimizer turns into a per-task
     group limit before the shuffle, so no task sorts a whole topic column.
     """
+    from pyspark.sql import Window
+
     totals = topic_weights.groupBy("topic").agg(F.sum("weight").alias("_total"))
     order = Window.partitionBy("topic").orderBy(F.desc("weight"), F.asc("term_id"))
     ranked = (

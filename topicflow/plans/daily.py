@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 
 from topicflow.functions.keywords import mentions_keyword, mentions_phrase
 from topicflow.functions.text import DEFAULT_MAX_N
-from topicflow.operators.analyze import with_terms
-from topicflow.operators.scoring import shifted_topic_mix, topic_mix
-from topicflow.operators.vocabulary import ARTICLE_KEYS, term_counts
+from topicflow.operators.analyze import term_occurrences, with_terms
+from topicflow.operators.scoring import topic_mix
+from topicflow.operators.vocabulary import ARTICLE_KEYS
 from topicflow.plans.inputs import NewsTables
 from topicflow.plans.store import (
     append_day_log,
@@ -74,12 +74,14 @@ def topic_mix_of_texts(
     extra: list[str] = ("pub_date",),
     shifted: bool = False,
 ) -> DataFrame:
-    """k rows per article of ``texts``: standard-term counts times the matrix, normalized."""
-    analyzed = with_terms(texts.select(*ARTICLE_KEYS, "text"), "standard", stopwords, max_n)
-    counts = term_counts(analyzed, vocabulary_ids(vocab_lines))
-    docs = texts.select(*ARTICLE_KEYS, *extra)
-    mix = shifted_topic_mix if shifted else topic_mix
-    return mix(docs, counts, topic_weights, ARTICLE_KEYS, list(extra))
+    """k rows per article of ``texts``: standard-term counts times the matrix, normalized.
+
+    ``extra`` columns of ``texts`` (constant per article) are carried along.
+    """
+    extra = list(extra)
+    analyzed = with_terms(texts.select(*ARTICLE_KEYS, *extra, "text"), "standard", stopwords, max_n)
+    occurrences = term_occurrences(analyzed, ARTICLE_KEYS, extra)
+    return topic_mix(occurrences, vocabulary_ids(vocab_lines), topic_weights, ARTICLE_KEYS, extra, shifted)
 
 
 def daily_sector_topics(

@@ -17,11 +17,13 @@ from topicflow.operators import vocabulary as vo
 from topicflow.operators import model as lda
 from topicflow.operators.analyze import with_terms, with_word_tokens, with_stopfree_tokens
 from topicflow.operators.ordinals import assign_dense_ids
+from topicflow.operators.analyze import term_occurrences
 from topicflow.operators.scoring import (
+    article_scores,
+    count_scores,
     label_topic_terms,
-    normalize_shares as normalize,
-    topic_mix,
-    topic_scores as scores_of,
+    scores_rows,
+    share_rows,
     top_topic_terms as top_terms_of,
 )
 from topicflow.plans import daily, selection
@@ -104,10 +106,9 @@ def docword_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "docword_topics")
     lines = t.docword_lines()
     dw.docword_bad_lines(lines).write.mode("overwrite").parquet(f"{out}/bad_lines")
-    triples = dw.docword_triples(lines)
     keys = ["file", "doc_id"]
-    docs = triples.select(*keys).distinct()
-    mix = topic_mix(docs, triples, t.topic_weights(), keys)
+    per_doc, topics = count_scores(dw.docword_triples(lines), t.topic_weights(), keys)
+    mix = share_rows(per_doc, keys, topics)
     mix.write.mode("overwrite").parquet(f"{out}/shares")
     return spark.read.parquet(f"{out}/shares")
 
@@ -333,22 +334,21 @@ def ngram_bags(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- scoring -------------------------------------------------------------
 
 
-def _counts(t: NewsTables) -> DataFrame:
-    return vo.term_counts(_standard(t), vocabulary_ids(t.vocab_lines()))
+def _article_scores(t: NewsTables) -> tuple[DataFrame, list[int]]:
+    occurrences = term_occurrences(_standard(t), KEYS)
+    return article_scores(occurrences, vocabulary_ids(t.vocab_lines()), t.topic_weights(), KEYS)
 
 
 def topic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw topic scores of each article with a known term."""
-    t = _tables(spark, tables_dir)
-    return scores_of(_counts(t), t.topic_weights(), KEYS).select(*KEYS, F.col("topic").cast("int"), "score")
+    per_doc, topics = _article_scores(_tables(spark, tables_dir))
+    return scores_rows(per_doc, KEYS, topics)
 
 
 def normalize_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic scores divided by each article's total."""
-    t = _tables(spark, tables_dir)
-    return normalize(scores_of(_counts(t), t.topic_weights(), KEYS), KEYS).select(
-        *KEYS, F.col("topic").cast("int"), "topic_share"
-    )
+    """Topic scores divided by each article's total, for articles with a known term."""
+    per_doc, topics = _article_scores(_tables(spark, tables_dir))
+    return share_rows(per_doc.where(F.col("n_known") > 0), KEYS, topics)
 
 
 def document_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
