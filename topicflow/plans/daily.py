@@ -16,6 +16,7 @@ averaged over a day.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,11 +36,13 @@ from topicflow.plans.store import (
 )
 from topicflow.sources.archive import (
     article_texts,
+    compact_parsed,
     current_files,
     parse_files,
     path_date,
     quarantine,
     texts_of_files,
+    texts_of_parsed,
 )
 from topicflow.session import checkpointed
 from topicflow.sources.vocabulary import vocabulary_ids
@@ -94,13 +97,16 @@ def daily_sector_topics(
     shifted: bool = False,
     archive: DataFrame | None = None,
     files: DataFrame | None = None,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
     """``pub_date, file_path, ordinal, topic, topic_share`` for the sector's articles of a year.
 
     ``archive`` replaces the table's delivery rows; ``files`` passes current
-    files that are already deduplicated.
+    files that are already deduplicated, ``parsed`` such files already parsed.
     """
-    if files is not None:
+    if parsed is not None:
+        texts = texts_of_parsed(parsed, text)
+    elif files is not None:
         texts = texts_of_files(files, text)
     else:
         texts = article_texts(archive if archive is not None else tables.archive(), year, text)
@@ -170,22 +176,27 @@ def run_daily_sector_topics(
         raise ValueError("retrain needs the retrained topic_weights")
     matrix = topic_weights if topic_weights is not None else tables.topic_weights()
 
-    current = current_files(tables.archive(), year)
-    quarantine(parse_files(current)).write.mode("overwrite").parquet(f"{store}/quarantine")
-
-    done = finished_days(read_day_log(spark, f"{store}/day_log"), settings)
-    todo_files = current.join(F.broadcast(done), "pub_date", "left_anti")
-    # Fixed before any write: the log read above changes once this run appends.
-    days = checkpointed(
-        todo_files.select("pub_date").distinct().withColumn("run_date", F.lit(run_date).cast("date"))
-    )
-
-    mix = daily_sector_topics(
-        tables, year, sector, text, max_n, topic_weights=matrix, files=todo_files
+    # The year's current files are parsed once and reused by the quarantine,
+    # the day set and the scoring, instead of re-reading and re-deduplicating
+    # the archive for each write.
+    parsed = compact_parsed(parse_files(current_files(tables.archive(), year))).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
-    rows = mix.withColumn("run_date", F.lit(run_date).cast("date")).select(*[f.name for f in MIX_SCHEMA.fields])
-    replace_days(rows, days, f"{store}/daily_topics", ["run_date", "pub_date"], "file_path")
-    append_day_log(days, f"{store}/day_log", settings)
+    try:
+        quarantine(parsed).write.mode("overwrite").parquet(f"{store}/quarantine")
+        done = finished_days(read_day_log(spark, f"{store}/day_log"), settings)
+        # Finished days are calendar dates, bounded by the calendar.
+        todo = parsed.join(F.broadcast(done), "pub_date", "left_anti")
+        # Fixed before any write: the log read above changes once this run appends.
+        days = checkpointed(
+            todo.select("pub_date").distinct().withColumn("run_date", F.lit(run_date).cast("date"))
+        )
+        mix = daily_sector_topics(tables, year, sector, text, max_n, topic_weights=matrix, parsed=todo)
+        rows = mix.withColumn("run_date", F.lit(run_date).cast("date")).select(*[f.name for f in MIX_SCHEMA.fields])
+        replace_days(rows, days, f"{store}/daily_topics", ["run_date", "pub_date"], "file_path")
+        append_day_log(days, f"{store}/day_log", settings)
+    finally:
+        parsed.unpersist()
     return stored_daily_topics(tables, store, run_date)
 
 

@@ -206,19 +206,41 @@ def full_text(blocks: Column | str = "blocks") -> Column:
     return F.coalesce(F.array_join(last_block_paragraphs(blocks), " "), F.lit(""))
 
 
-def texts_of_files(files: DataFrame, text: str = "first_paragraph") -> DataFrame:
-    """Articles of current files with their analyzed text.
+def compact_parsed(parsed: DataFrame) -> DataFrame:
+    """Parsed files without the raw XML of well-formed ones, for reuse across steps.
+
+    Only malformed files keep ``xml`` (the quarantine reports on it); the
+    others carry just their parsed body, so persisting the result holds each
+    file once, parsed.
+    """
+    return parsed.select(
+        "file_path",
+        "pub_date",
+        "arrived_at",
+        "body",
+        "_corrupt_record",
+        F.when(F.col("_corrupt_record").isNotNull(), F.col("xml")).alias("xml"),
+    )
+
+
+def texts_of_parsed(parsed: DataFrame, text: str = "first_paragraph") -> DataFrame:
+    """Articles of parsed current files with their analyzed text.
 
     ``text`` picks ``first_paragraph`` (what the daily jobs analyze) or
     ``full_text``.  Columns: file_path, ordinal, pub_date, arrived_at, text.
     """
     pick = {"first_paragraph": first_paragraph, "full_text": full_text}[text]
-    contents = _contents(parse_files(files), "file_path", "pub_date", "arrived_at")
+    contents = _contents(parsed, "file_path", "pub_date", "arrived_at")
     return contents.select(
         "file_path", "ordinal", "pub_date", "arrived_at", pick(F.col("content")["block"]).alias("text")
     )
 
 
+def texts_of_files(files: DataFrame, text: str = "first_paragraph") -> DataFrame:
+    """Articles of current files (``file_path, pub_date, arrived_at, xml``) with their text."""
+    return texts_of_parsed(parse_files(files), text)
+
+
 def article_texts(archive: DataFrame, year: int | None = None, text: str = "first_paragraph") -> DataFrame:
     """Current, well-formed articles of the archive (optionally one year) with their text."""
     return texts_of_files(current_files(archive, year), text)
