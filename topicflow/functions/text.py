@@ -39,7 +39,11 @@ SPLIT_CONTRACTIONS = [
     ("wan", "na"),
 ]
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def empty_strings() -> Column:
+    """An empty ``array<string>`` literal."""
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -98,7 +102,7 @@ def ngram_range(tokens: Column | str, prefix: str, max_n: int = DEFAULT_MAX_N) -
     """
     t = _col(tokens)
     if max_n < 2:
-        return EMPTY_STRINGS
+        return empty_strings()
     size = F.size(t)
 
     def gram_of_length(n: int):
@@ -108,7 +112,7 @@ def ngram_range(tokens: Column | str, prefix: str, max_n: int = DEFAULT_MAX_N) -
     per_n = []
     for n in range(2, max_n + 1):
         grams = F.transform(F.sequence(F.lit(1), size - n + 1), gram_of_length(n))
-        per_n.append(F.when(size >= n, grams).otherwise(EMPTY_STRINGS))
+        per_n.append(F.when(size >= n, grams).otherwise(empty_strings()))
     return F.concat(*per_n) if len(per_n) > 1 else per_n[0]
 
 
