@@ -173,3 +173,27 @@ def label_topic_terms(top_terms: DataFrame, vocab_lines: DataFrame) -> DataFrame
     """Attach the vocabulary word at ``pos == term_id`` to each top term."""
     words = vocab_lines.select(F.col("pos").cast("bigint").alias("term_id"), "term")
     return top_terms.join(words, "term_id", "left").select("topic", "rank", "term_id", "term", "probability")
+
+
+# Reference SQL (DuckDB) over views ``topic_weights`` and ``vocab_lines``.
+TOP_20_TOPIC_TERMS_SQL = """
+WITH totals AS (SELECT topic, sum(weight) AS total FROM topic_weights GROUP BY topic),
+ranked AS (
+  SELECT topic, term_id, weight, row_number() OVER (PARTITION BY topic ORDER BY weight DESC, term_id) AS rank
+  FROM topic_weights
+)
+SELECT r.topic::INTEGER AS topic, r.rank::INTEGER AS rank, r.term_id, r.weight / t.total AS probability
+FROM ranked r JOIN totals t ON t.topic = r.topic
+WHERE r.rank <= 20
+"""
+
+LABELLED_TOP_10_TOPIC_TERMS_SQL = """
+WITH totals AS (SELECT topic, sum(weight) AS total FROM topic_weights GROUP BY topic),
+ranked AS (
+  SELECT topic, term_id, weight, row_number() OVER (PARTITION BY topic ORDER BY weight DESC, term_id) AS rank
+  FROM topic_weights
+)
+SELECT r.topic::INTEGER AS topic, r.rank::INTEGER AS rank, r.term_id, v.term, r.weight / t.total AS probability
+FROM ranked r JOIN totals t ON t.topic = r.topic LEFT JOIN vocab_lines v ON v.pos = r.term_id
+WHERE r.rank <= 10
+"""

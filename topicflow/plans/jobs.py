@@ -504,3 +504,21 @@ def topic_matrix_io(spark: SparkSession, tables_dir: str, retrain: bool = False)
     """The validated matrix table scoring jobs read."""
     t = _tables(spark, tables_dir)
     return load_or_retrain_matrix(t, new_run_dir(spark, "topic_matrix_io"), retrain)
+
+
+# Reference SQL (DuckDB) for ``docword_topics``: the stored matrix applied to
+# every document with a valid triple, k rows each.
+DOCWORD_TOPIC_MIX_SQL = f"""
+WITH triples AS ({dw.DOCWORD_TRIPLES_SQL}),
+topics AS (SELECT DISTINCT topic FROM topic_weights),
+docs AS (SELECT DISTINCT file, doc_id FROM triples),
+scores AS (
+  SELECT t.file, t.doc_id, w.topic, sum(t.n * w.weight) AS score
+  FROM triples t JOIN topic_weights w ON w.term_id = t.term_id
+  GROUP BY t.file, t.doc_id, w.topic
+),
+frame AS (SELECT d.file, d.doc_id, tp.topic FROM docs d, topics tp)
+SELECT f.file, f.doc_id, f.topic::INTEGER AS topic,
+  coalesce(s.score, 0) / nullif(sum(coalesce(s.score, 0)) OVER (PARTITION BY f.file, f.doc_id), 0) AS topic_share
+FROM frame f LEFT JOIN scores s ON s.file = f.file AND s.doc_id = f.doc_id AND s.topic = f.topic
+"""

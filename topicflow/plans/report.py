@@ -86,3 +86,8 @@ def load_or_retrain_matrix(tables: NewsTables, store: str, retrain: bool = False
         F.col("term_id").cast("bigint"), F.col("topic").cast("int"), F.col("weight").cast("double")
     ).write.mode("overwrite").parquet(f"{store}/topic_matrix")
     return tables.spark.read.parquet(f"{store}/topic_matrix")
+
+
+# Reference SQL (DuckDB): without retraining, the validated matrix is the
+# stored one, unchanged.
+STORED_TOPIC_MATRIX_SQL = "SELECT term_id, topic, weight FROM topic_weights"

@@ -244,3 +244,12 @@ def texts_of_files(files: DataFrame, text: str = "first_paragraph") -> DataFrame
 def article_texts(archive: DataFrame, year: int | None = None, text: str = "first_paragraph") -> DataFrame:
     """Current, well-formed articles of the archive (optionally one year) with their text."""
     return texts_of_files(current_files(archive, year), text)
+
+
+# Reference SQL (DuckDB) over a view ``archive_files``: current files of 2007
+# with the day their folders name.
+DATED_ARCHIVE_2007_SQL = """
+SELECT file_path, strptime(substr(file_path, 1, 10), '%Y/%m/%d')::DATE AS pub_date, max(arrived_at) AS arrived_at
+FROM archive_files WHERE file_path LIKE '2007/%'
+GROUP BY file_path
+"""

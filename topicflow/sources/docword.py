@@ -143,3 +143,71 @@ def count_vectors(lines: DataFrame) -> DataFrame:
         F.transform("e", lambda x: x["i"]).alias("indices"),
         F.transform("e", lambda x: x["v"]).alias("values"),
     )
+
+
+# Reference SQL (DuckDB) for the docword queries, over a view ``docword_lines``.
+_STRIP = r"regexp_replace(line, '^\s+|\s+$', '', 'g')"
+_INT = r"'[+-]?[0-9]+'"
+_DEC = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+DOCWORD_HEADER_SQL = f"""
+WITH files AS (SELECT DISTINCT file FROM docword_lines),
+head AS (SELECT file, line_no, {_STRIP} AS s FROM docword_lines WHERE line_no <= 3)
+SELECT f.file,
+  max(CASE WHEN h.line_no = 1 AND regexp_full_match(h.s, {_INT}) THEN TRY_CAST(h.s AS BIGINT) END) AS n_docs,
+  max(CASE WHEN h.line_no = 2 AND regexp_full_match(h.s, {_INT}) THEN TRY_CAST(h.s AS BIGINT) END) AS n_terms,
+  max(CASE WHEN h.line_no = 3 AND regexp_full_match(h.s, {_INT}) THEN TRY_CAST(h.s AS BIGINT) END) AS n_entries
+FROM files f LEFT JOIN head h ON h.file = f.file
+GROUP BY f.file
+"""
+
+_JUDGED_CTES = f"""
+header AS ({DOCWORD_HEADER_SQL}),
+body AS (
+  SELECT l.file, l.line_no, l.line, {_STRIP.replace('line', 'l.line')} AS s, h.n_terms AS v
+  FROM docword_lines l LEFT JOIN header h ON h.file = l.file
+  WHERE l.line_no > 3
+),
+fields AS (SELECT *, string_split(s, ' ') AS f FROM body WHERE s <> ''),
+judged AS (
+  SELECT file, line_no, line, v, len(f) AS nf,
+    CASE WHEN regexp_full_match(f[1], {_INT}) THEN TRY_CAST(f[1] AS BIGINT) END AS doc,
+    CASE WHEN len(f) >= 2 AND regexp_full_match(f[2], {_INT}) THEN TRY_CAST(f[2] AS BIGINT) END AS word,
+    CASE WHEN len(f) >= 3 AND regexp_full_match(f[3], {_DEC}) THEN TRY_CAST(f[3] AS DOUBLE) END AS n
+  FROM fields
+),
+flagged AS (
+  SELECT *, coalesce(nf >= 3 AND doc >= 1 AND word >= 1 AND word <= v AND n IS NOT NULL, false) AS ok
+  FROM judged
+)"""
+
+DOCWORD_TRIPLES_SQL = f"""
+WITH {_JUDGED_CTES}
+SELECT file, doc - 1 AS doc_id, word - 1 AS term_id, sum(n) AS n
+FROM flagged WHERE ok
+GROUP BY file, doc, word
+"""
+
+DOCWORD_VALIDATION_SQL = f"""
+WITH {_JUDGED_CTES},
+pairs AS (SELECT file, doc, word, count(*) AS c FROM flagged WHERE ok GROUP BY file, doc, word),
+per_file AS (
+  SELECT file, sum(c) AS valid_lines, count(*) FILTER (WHERE c > 1) AS repeated_pairs,
+         count(DISTINCT doc) AS docs_present, max(doc) AS max_doc
+  FROM pairs GROUP BY file
+),
+bad AS (SELECT file, count(*) AS bad_lines FROM flagged WHERE NOT ok GROUP BY file)
+SELECT h.file, h.n_docs, h.n_terms, h.n_entries,
+  coalesce(p.valid_lines, 0)::BIGINT AS valid_lines, coalesce(b.bad_lines, 0)::BIGINT AS bad_lines,
+  coalesce(p.repeated_pairs, 0)::BIGINT AS repeated_pairs, coalesce(p.docs_present, 0)::BIGINT AS docs_present,
+  p.max_doc::BIGINT AS max_doc, h.n_entries = coalesce(p.valid_lines, 0) AS entries_match
+FROM header h LEFT JOIN per_file p ON p.file = h.file LEFT JOIN bad b ON b.file = h.file
+"""
+
+COUNT_VECTORS_SQL = f"""
+WITH triples AS ({DOCWORD_TRIPLES_SQL}), header AS ({DOCWORD_HEADER_SQL})
+SELECT t.file, t.doc_id, h.n_terms::INTEGER AS size,
+  list(t.term_id::INTEGER ORDER BY t.term_id) AS indices, list(t.n ORDER BY t.term_id) AS "values"
+FROM triples t LEFT JOIN header h ON h.file = t.file
+GROUP BY t.file, t.doc_id, h.n_terms
+"""

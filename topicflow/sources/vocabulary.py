@@ -23,3 +23,12 @@ def vocabulary_duplicates(vocab_lines: DataFrame) -> DataFrame:
         .agg(F.min("pos").cast("bigint").alias("first_pos"), F.count(F.lit(1)).alias("n_lines"))
         .where(F.col("n_lines") > 1)
     )
+
+
+# Reference SQL (DuckDB) over a view ``vocab_lines``.
+VOCABULARY_SCAN_SQL = "SELECT pos AS term_id, term FROM vocab_lines"
+
+VOCABULARY_DUPLICATES_SQL = """
+SELECT term, min(pos) AS first_pos, count(*) AS n_lines
+FROM vocab_lines GROUP BY term HAVING count(*) > 1
+"""
