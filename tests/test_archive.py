@@ -129,3 +129,20 @@ def test_head_documents(spark, sf001):
     assert [(r.rank, r.file_path, r.ordinal, r.text) for r in got] == [
         (i + 1, r.file_path, r.ordinal, r.text) for i, r in enumerate(texts)
     ]
+
+
+def test_first_of_repeated_headline_parts(spark):
+    # A made-up file whose hedline repeats hl1; the first one counts.
+    xml = (
+        "<nitf><body><body.head><hedline><hl1>A</hl1><hl1>B</hl1><hl2> x </hl2></hedline>"
+        "<hedline><hl2>only2</hl2></hedline></body.head><body.content/></body></nitf>"
+    )
+    df = spark.createDataFrame([("2007/01/01/a.xml", xml, dt.datetime(2007, 1, 1))], "file_path string, xml string, arrived_at timestamp")
+    got = [(r.ordinal, r.hl1, r.hl2) for r in headlines(parse_files(df)).orderBy("ordinal").collect()]
+    assert got == [(0, "A", "x"), (1, None, "only2")]
+
+
+def test_strip_markup_option(spark, sample):
+    files = current_files(sample)
+    got = {r.file_path: r.text for r in texts_of_files(files, strip_markup=True).collect()}
+    assert got["2007/01/02/6.xml"] == "Buy Intel & co\n now"

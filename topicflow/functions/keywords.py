@@ -34,25 +34,6 @@ def is_whole_word_keyword(keyword: str) -> bool:
     return _ASCII_LOWER_WORD.fullmatch(keyword.lower()) is not None
 
 
-def unmatchable_reason(keyword: str) -> str | None:
-    """Why the whole-word filter can never match ``keyword``; None if it can."""
-    low = keyword.lower()
-    if low == "":
-        return "empty keyword"
-    if is_whole_word_keyword(keyword):
-        return None
-    kinds = []
-    if re.search(r"\s", low):
-        kinds.append("white space")
-    if re.search(r"[^\sa-z0-9]", low) and re.search(r"[^\sa-z0-9]", low).group().isascii():
-        kinds.append("punctuation")
-    if re.search(r"[0-9]", low):
-        kinds.append("digits")
-    if any(not ch.isascii() for ch in low):
-        kinds.append("non-ASCII characters")
-    return "holds " + ", ".join(kinds) + "; tokens are runs of ASCII letters"
-
-
 def lowered_letters(text: Column | str) -> Column:
     """Lower-cased text with every non-ASCII-letter code point replaced by a space."""
     return F.lower(letters_only(text))

@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions import text as tx
-from topicflow.functions.keywords import unmatchable_reason
 from topicflow.operators import vocabulary as vo
 from topicflow.operators import model as lda
-from topicflow.operators.analyze import with_terms, with_word_tokens, with_stopfree_tokens
+from topicflow.operators.analyze import term_occurrences, with_stopfree_tokens, with_terms, with_word_tokens
 from topicflow.operators.ordinals import assign_dense_ids
-from topicflow.operators.analyze import term_occurrences
 from topicflow.operators.scoring import (
     article_scores,
     count_scores,
@@ -27,7 +25,7 @@ from topicflow.operators.scoring import (
     top_topic_terms as top_terms_of,
 )
 from topicflow.plans import daily, selection
-from topicflow.plans.articles import build_article_table, read_quarantine, upsert_archive
+from topicflow.plans.articles import build_article_table, upsert_archive
 from topicflow.plans.inputs import NewsTables
 from topicflow.plans.report import (
     fit_summary,
@@ -35,13 +33,12 @@ from topicflow.plans.report import (
     topic_report as report_of,
     train_topic_model,
 )
-from topicflow.session import bounded_values, new_run_dir
+from topicflow.session import new_run_dir
 from topicflow.sources import docword as dw
 from topicflow.sources.archive import (
     articles,
     current_files,
     dated_files,
-    full_text as full_text_of,
     headlines,
     parse_files,
     quarantine,
@@ -265,14 +262,14 @@ def phrase_keyword_filter(spark: SparkSession, tables_dir: str, sector: str = "t
 def unmatchable_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sector keywords the whole-word filter can never match, with the reason."""
     kw = _tables(spark, tables_dir).sector_keywords().distinct()
-    # The keyword table is a fixed parameter list, judged by the same rule the
-    # filter uses; the rule needs only built-in functions.
+    # The same rule the whole-word filter applies: only lower-case runs of
+    # a-z can ever equal a token of letters-only text.
     low = F.lower("keyword")
     bad = kw.where(~low.rlike("^[a-z]+$"))
     reason = (
         F.when(low == "", F.lit("empty keyword"))
         .when(low.rlike(r"\s"), F.lit("holds white space; tokens never do"))
-        .when(low.rlike(r"[^\x00-\x7f]"), F.lit("holds a non-ASCII character; tokens are ASCII letters"))
+        .when(low.rlike(r"[^\x00-\x7F]"), F.lit("holds a non-ASCII character; tokens are ASCII letters"))
         .when(low.rlike("[0-9]"), F.lit("holds a digit; tokens are letters only"))
         .otherwise(F.lit("holds punctuation; tokens are letters only"))
     )
@@ -436,13 +433,6 @@ def text_corpus_io(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- bags over raw-term vocabularies -------------------------------------
 
 
-def _raw_vocabulary(t: NewsTables) -> tuple[DataFrame, DataFrame]:
-    texts = _texts(t)
-    raw = with_terms(texts.select(*KEYS, "pub_date", "text"), "raw")
-    vocab = vo.build_vocabulary(raw)
-    return raw, vocab
-
-
 def sector_bags(spark: SparkSession, tables_dir: str, sector: str = "technology") -> DataFrame:
     """Raw-term vocabulary of all articles; bags of the sector's articles."""
     t = _tables(spark, tables_dir)

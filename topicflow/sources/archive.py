@@ -34,8 +34,13 @@ BLOCK_XML = T.StructType(
         T.StructField("p", T.ArrayType(T.StringType())),
     ]
 )
+# Headline parts are declared as lists so that the first of repeated
+# children is kept (a plain string field would keep the last).
 HEDLINE_XML = T.StructType(
-    [T.StructField("hl1", T.StringType()), T.StructField("hl2", T.StringType())]
+    [
+        T.StructField("hl1", T.ArrayType(T.StringType())),
+        T.StructField("hl2", T.ArrayType(T.StringType())),
+    ]
 )
 NEWS_XML_SCHEMA = T.StructType(
     [
@@ -180,14 +185,14 @@ def headlines(parsed: DataFrame) -> DataFrame:
     return exploded.where(F.col("ordinal").isNotNull()).select(
         "file_path",
         F.col("ordinal").cast("int").alias("ordinal"),
-        F.col("h")["hl1"].alias("hl1"),
-        F.col("h")["hl2"].alias("hl2"),
+        F.get(F.col("h")["hl1"], 0).alias("hl1"),
+        F.get(F.col("h")["hl2"], 0).alias("hl2"),
     )
 
 
 def first_headline() -> Column:
     """``hl1`` of a parsed file's first hedline, NULL if none."""
-    return F.try_element_at(F.col("body")["body.head"]["hedline"], F.lit(1))["hl1"]
+    return F.get(F.try_element_at(F.col("body")["body.head"]["hedline"], F.lit(1))["hl1"], 0)
 
 
 def last_block_paragraphs(blocks: Column | str = "blocks") -> Column:
@@ -223,22 +228,30 @@ def compact_parsed(parsed: DataFrame) -> DataFrame:
     )
 
 
-def texts_of_parsed(parsed: DataFrame, text: str = "first_paragraph") -> DataFrame:
+def strip_markup(text: Column) -> Column:
+    """Drop inline element tags (``<org>``, ``</org>``) that paragraphs keep as literal text."""
+    return F.regexp_replace(text, r"</?[A-Za-z_][^<>]*>", "")
+
+
+def texts_of_parsed(parsed: DataFrame, text: str = "first_paragraph", strip_tags: bool = False) -> DataFrame:
     """Articles of parsed current files with their analyzed text.
 
     ``text`` picks ``first_paragraph`` (what the daily jobs analyze) or
-    ``full_text``.  Columns: file_path, ordinal, pub_date, arrived_at, text.
+    ``full_text``.  Paragraphs keep inline markup as read; ``strip_tags``
+    removes the tags (not their content) before analysis.  Columns:
+    file_path, ordinal, pub_date, arrived_at, text.
     """
     pick = {"first_paragraph": first_paragraph, "full_text": full_text}[text]
     contents = _contents(parsed, "file_path", "pub_date", "arrived_at")
+    value = pick(F.col("content")["block"])
     return contents.select(
-        "file_path", "ordinal", "pub_date", "arrived_at", pick(F.col("content")["block"]).alias("text")
+        "file_path", "ordinal", "pub_date", "arrived_at", (strip_markup(value) if strip_tags else value).alias("text")
     )
 
 
-def texts_of_files(files: DataFrame, text: str = "first_paragraph") -> DataFrame:
+def texts_of_files(files: DataFrame, text: str = "first_paragraph", strip_markup: bool = False) -> DataFrame:
     """Articles of current files (``file_path, pub_date, arrived_at, xml``) with their text."""
-    return texts_of_parsed(parse_files(files), text)
+    return texts_of_parsed(parse_files(files), text, strip_markup)
 
 
 def article_texts(archive: DataFrame, year: int | None = None, text: str = "first_paragraph") -> DataFrame:
