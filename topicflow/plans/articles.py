@@ -156,7 +156,7 @@ UPSERT_SCHEMA = T.StructType(
 )
 
 
-def upsert_archive(deliveries: DataFrame, table_path: str) -> DataFrame:
+def upsert_archive(deliveries: DataFrame, table_path: str, days: DataFrame | None = None) -> DataFrame:
     """Merge deliveries into the current-archive table at ``table_path``.
 
     The table is partitioned by publication day and keeps, per file path,
@@ -167,7 +167,8 @@ def upsert_archive(deliveries: DataFrame, table_path: str) -> DataFrame:
     replaying a batch changes nothing.  Copies of one delivery collapse in
     the map-side pre-aggregate.  The merged days are checkpointed before
     they replace their partitions, so the write never reads what it
-    overwrites.
+    overwrites.  ``days`` may pass the batch's days when the caller has
+    already materialized them.
     """
     spark = deliveries.sparkSession
     incoming = (
@@ -178,7 +179,8 @@ def upsert_archive(deliveries: DataFrame, table_path: str) -> DataFrame:
             F.array("arrived_at").alias("arrivals"),
         )
     )
-    days = checkpointed(incoming.select("pub_date").distinct())
+    if days is None:
+        days = checkpointed(incoming.select("pub_date").distinct())
     stored = _read_or_empty(spark, table_path, UPSERT_SCHEMA, "file_path")
     # Days are calendar dates, a few hundred per year of archive.
     touched = stored.join(F.broadcast(days), "pub_date", "left_semi").select(*[f.name for f in UPSERT_SCHEMA.fields])

@@ -18,6 +18,7 @@ under the day its folders name.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from topicflow.plans.articles import (
 from topicflow.plans.inputs import NewsTables
 from topicflow.plans.store import read_days, replace_days
 from topicflow.session import checkpointed
-from topicflow.sources.archive import ARCHIVE_SCHEMA, parse_files, path_date, quarantine
+from topicflow.sources.archive import ARCHIVE_SCHEMA, compact_parsed, parse_files, path_date, quarantine
 
 RESULT_SCHEMA = daily.MIX_SCHEMA
 
@@ -66,19 +67,23 @@ def apply_deliveries(
     days = checkpointed(batch.select(path_date("file_path").alias("pub_date")).where(F.col("pub_date").isNotNull()).distinct())
     if days.isEmpty():
         return
-    upsert_archive(batch, f"{store}/current")
+    upsert_archive(batch, f"{store}/current", days)
     files = _current_of_days(spark, store, days)
     if tables is None:
-        parsed = parse_files(files)
-        replace_days(
-            _article_rows(parsed).select(*[f.name for f in ARTICLE_SCHEMA.fields]),
-            days, f"{store}/articles", ["pub_date"], "file_path",
-        )
-        replace_days(
-            quarantine(parsed).join(files.select("file_path", "pub_date"), "file_path")
-            .select(*[f.name for f in QUARANTINE_SCHEMA.fields]),
-            days, f"{store}/quarantine", ["pub_date"], "file_path",
-        )
+        # Parsed once for both tables; the touched days are a bounded slice.
+        parsed = compact_parsed(parse_files(files)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            replace_days(
+                _article_rows(parsed).select(*[f.name for f in ARTICLE_SCHEMA.fields]),
+                days, f"{store}/articles", ["pub_date"], "file_path",
+            )
+            replace_days(
+                quarantine(parsed).join(parsed.select("file_path", "pub_date"), "file_path")
+                .select(*[f.name for f in QUARANTINE_SCHEMA.fields]),
+                days, f"{store}/quarantine", ["pub_date"], "file_path",
+            )
+        finally:
+            parsed.unpersist()
     else:
         in_year = files.where(F.year("pub_date") == year)
         mix = daily.daily_sector_topics(tables, year, sector, files=in_year)
