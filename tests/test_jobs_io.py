@@ -102,3 +102,13 @@ def test_selection_and_text_corpus(spark, odd):
     assert sorted((r.file_path, r.ordinal, r.text) for r in sel) == sorted((r.file_path, r.ordinal, r.text) for r in kf)
     lines = Counter(r.line for r in jobs.text_corpus_io(spark, odd).collect())
     assert lines == Counter(r.text.replace("\r", " ").replace("\n", " ") for r in sel)
+
+
+def test_article_table_topics_equal_archive_plan(spark, odd, scratch_dir):
+    t = NewsTables(spark, odd)
+    table = build_article_table(t.archive(), scratch_dir)
+    cols = ("file_path", "ordinal", "pub_date", "topic", "topic_share")
+    from_table = key_rows(daily.article_table_sector_topics(t, table), *cols)
+    assert from_table and from_table == key_rows(daily.daily_sector_topics(t), *cols)
+    full = key_rows(daily.article_table_sector_topics(t, table, text="full_text"), *cols)
+    assert full == key_rows(daily.daily_sector_topics(t, text="full_text"), *cols)

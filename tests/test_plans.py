@@ -15,7 +15,7 @@ def plan_of(df):
     "daily_sector_topics_plan", "full_text_daily_topics", "multi_sector_daily_topics", "document_topics",
     "term_counts", "ngram_bags", "vocabulary_encode", "build_vocabulary", "frequent_term_vocabulary",
     "distinct_term_estimate", "docword_validation", "count_vectors", "top_topic_terms", "terms_raw",
-    "terms_tagged", "article_terms", "phrase_keyword_filter",
+    "terms_tagged", "article_terms", "phrase_keyword_filter", "sector_day_counts",
 ])
 def test_no_python_in_plans(spark, sf001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf001))

@@ -115,3 +115,29 @@ def test_top_topic_terms(spark, sf001):
         total = sum(w for w, _ in ws)
         for rank, (w, tid) in enumerate(ws[:20], start=1):
             assert got[(topic, rank)][0] == tid and close(got[(topic, rank)][1], w / total)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_sector_day_counts_match_bruteforce(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    rows = table_rows(spark, path, "archive_files", ["file_path", "xml", "arrived_at"])
+    stops = [r[0] for r in table_rows(spark, path, "stopword_list", ["word"])]
+    by_sector = {}
+    for s, k in table_rows(spark, path, "sector_keywords", ["sector", "keyword"]):
+        if s is not None and k is not None:
+            by_sector.setdefault(s, []).append(k)
+    ids = bf.vocab_ids(table_rows(spark, path, "vocab_lines", ["pos", "term"]))
+    m = bf.matrix(table_rows(spark, path, "topic_weights", ["term_id", "topic", "weight"]))
+    topics = sorted({t for w in m.values() for t in w})
+    expected = {}
+    for (fp, ordinal), (day, txt) in bf.article_texts(rows, "first_paragraph", year=2007).items():
+        sectors = [s for s, kws in by_sector.items() if bf.mentions(txt, kws)]
+        if not sectors:
+            continue
+        mix = bf.topic_mix(bf.standard_terms(txt, stops), ids, m, topics)
+        scored = any(v is not None for v in mix.values())
+        for s in sectors:
+            sel, sc = expected.get((s, day), (0, 0))
+            expected[(s, day)] = (sel + 1, sc + int(scored))
+    got = {(r.sector, r.pub_date): (r.selected_articles, r.scored_articles) for r in jobs.sector_day_counts(spark, path).collect()}
+    assert got == expected

@@ -16,6 +16,8 @@ averaged over a day.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from pyspark.sql import types as T
 from topicflow.functions.keywords import mentions_keyword, mentions_phrase
 from topicflow.functions.text import DEFAULT_MAX_N
 from topicflow.operators.analyze import term_occurrences, with_terms
-from topicflow.operators.scoring import topic_mix
+from topicflow.operators.scoring import article_scores, topic_mix
 from topicflow.operators.vocabulary import ARTICLE_KEYS
 from topicflow.plans.inputs import NewsTables
 from topicflow.plans.store import (
@@ -43,6 +45,7 @@ from topicflow.sources.archive import (
     quarantine,
     texts_of_files,
     texts_of_parsed,
+    year_prefix,
 )
 from topicflow.session import checkpointed
 from topicflow.sources.vocabulary import vocabulary_ids
@@ -146,6 +149,80 @@ def multi_sector_daily_topics(
     return mix.select(F.explode("sectors").alias("sector"), *MIX_COLUMNS)
 
 
+def article_table_texts(article_table: DataFrame, year: int | None = DEFAULT_YEAR, text: str = "first_paragraph") -> DataFrame:
+    """Articles of the maintained article table with one of its stored texts as ``text``.
+
+    The table is partitioned by publication day, so the year's bounds (plus
+    the NULL-day folder) prune whole day folders at the scan; the path prefix
+    then keeps exactly the deliveries the archive readers count for the year.
+    """
+    if text not in ("first_paragraph", "full_text"):
+        raise ValueError(f"unknown text {text!r}; expected first_paragraph or full_text")
+    texts = article_table.select("file_path", "ordinal", "pub_date", "arrived_at", F.col(text).alias("text"))
+    if year is None:
+        return texts
+    in_days = F.col("pub_date").between(date(year, 1, 1), date(year, 12, 31)) | F.col("pub_date").isNull()
+    return texts.where(in_days).where(F.col("file_path").startswith(year_prefix(year)))
+
+
+def article_table_sector_topics(
+    tables: NewsTables,
+    article_table: DataFrame,
+    year: int = DEFAULT_YEAR,
+    sector: str = DEFAULT_SECTOR,
+    text: str = "first_paragraph",
+    max_n: int = DEFAULT_MAX_N,
+) -> DataFrame:
+    """The daily sector mixes computed from the article table instead of the raw XML.
+
+    Same rows as ``daily_sector_topics`` over the archive the table mirrors;
+    no document is parsed again, and only the year's day folders are read.
+    """
+    selected = select_sector(article_table_texts(article_table, year, text), tables.keywords(sector))
+    mix = topic_mix_of_texts(selected, tables.stopwords(), tables.vocab_lines(), tables.topic_weights(), max_n)
+    return mix.select(*MIX_COLUMNS)
+
+
+def sector_day_counts(
+    tables: NewsTables, year: int = DEFAULT_YEAR, max_n: int = DEFAULT_MAX_N, texts: DataFrame | None = None
+) -> DataFrame:
+    """Per sector and day: articles the keyword filter selects and those that get a mix.
+
+    An article is scored when its shares are defined (its scores have a
+    non-zero total); the difference to ``selected_articles`` is the number
+    of articles whose mix is NULL.  Each article is analyzed once for all
+    sectors; the per-day counts are partial aggregates before their shuffle,
+    so a busy day or sector adds one row per task to the exchange.
+    ``texts`` may pass article texts (``file_path, ordinal, pub_date, text``)
+    read elsewhere, such as from the article table.
+    """
+    by_sector = tables.keywords_by_sector()
+    if texts is None:
+        texts = article_texts(tables.archive(), year)
+    if not by_sector:
+        empty = texts.select(F.lit(None).cast("string").alias("sector"), "pub_date")
+        return empty.select(
+            "sector", "pub_date", F.lit(0).cast("bigint").alias("selected_articles"),
+            F.lit(0).cast("bigint").alias("scored_articles"),
+        ).limit(0)
+    sectors = F.filter(
+        F.array(*[F.when(mentions_keyword("text", kws), F.lit(s)) for s, kws in by_sector.items()]),
+        lambda s: s.isNotNull(),
+    )
+    tagged = texts.withColumn("sectors", sectors).where(F.size("sectors") > 0)
+    analyzed = with_terms(tagged.select(*ARTICLE_KEYS, "pub_date", "sectors", "text"), "standard", tables.stopwords(), max_n)
+    occurrences = term_occurrences(analyzed, ARTICLE_KEYS, ["pub_date", "sectors"])
+    per_doc, _ = article_scores(
+        occurrences, vocabulary_ids(tables.vocab_lines()), tables.topic_weights(), ARTICLE_KEYS, ["pub_date", "sectors"]
+    )
+    total = F.aggregate("scores", F.lit(0.0), lambda acc, s: acc + s)
+    flagged = per_doc.select(F.explode("sectors").alias("sector"), "pub_date", (total != 0).alias("_scored"))
+    return flagged.groupBy("sector", "pub_date").agg(
+        F.count(F.lit(1)).alias("selected_articles"),
+        F.count(F.when(F.col("_scored"), F.lit(1))).alias("scored_articles"),
+    )
+
+
 def run_daily_sector_topics(
     tables: NewsTables,
     store: str,

@@ -393,6 +393,22 @@ def multi_sector_daily_topics(spark: SparkSession, tables_dir: str) -> DataFrame
     return daily.multi_sector_daily_topics(_tables(spark, tables_dir))
 
 
+def article_table_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main job's mixes read from the article table, which is brought up to date first.
+
+    A daily pipeline keeps the table current and scores from it, so each
+    delivery's XML is parsed once, when its day changes, not on every run.
+    """
+    t = _tables(spark, tables_dir)
+    table = build_article_table(t.archive(), new_run_dir(spark, "article_table_topics"))
+    return daily.article_table_sector_topics(t, table)
+
+
+def sector_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sector and day of 2007: selected articles and those with a topic mix."""
+    return daily.sector_day_counts(_tables(spark, tables_dir))
+
+
 def legacy_shifted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mixes with bag ids one ahead of the matrix rows, as older results had."""
     return daily.daily_sector_topics(_tables(spark, tables_dir), shifted=True)
