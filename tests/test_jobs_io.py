@@ -112,3 +112,26 @@ def test_article_table_topics_equal_archive_plan(spark, odd, scratch_dir):
     assert from_table and from_table == key_rows(daily.daily_sector_topics(t), *cols)
     full = key_rows(daily.article_table_sector_topics(t, table, text="full_text"), *cols)
     assert full == key_rows(daily.daily_sector_topics(t, text="full_text"), *cols)
+
+
+def test_upsert_by_hand_with_undated_and_often_delivered_paths(spark, scratch_dir):
+    ts = lambda s: dt.datetime.fromisoformat(s)
+    schema = "file_path string, xml string, arrived_at timestamp"
+    # Made-up deliveries: one path sent many times, one without day folders, replays.
+    first = [("2007/01/02/a.xml", f"<a{i}/>", ts(f"2007-01-02 00:{i:02d}:00")) for i in range(40)]
+    first += [("loose/b.xml", "<b1/>", ts("2007-03-01 10:00:00"))] * 3
+    second = [
+        ("2007/01/02/a.xml", "<old/>", ts("2007-01-01 23:00:00")),
+        ("loose/b.xml", "<b2/>", ts("2007-03-02 10:00:00")),
+        ("2007/05/06/c.xml", "<c/>", ts("2007-05-06 08:00:00")),
+    ]
+    table = f"{scratch_dir}/current"
+    upsert_archive(spark.createDataFrame(first, schema), table)
+    upsert_archive(spark.createDataFrame(second, schema), table)
+    out = upsert_archive(spark.createDataFrame(second + first[:5], schema), table)
+    got = {r.file_path: (r.pub_date, r.arrived_at, r.xml, r.deliveries) for r in out.collect()}
+    assert got == {
+        "2007/01/02/a.xml": (dt.date(2007, 1, 2), ts("2007-01-02 00:39:00"), "<a39/>", 41),
+        "loose/b.xml": (None, ts("2007-03-02 10:00:00"), "<b2/>", 2),
+        "2007/05/06/c.xml": (dt.date(2007, 5, 6), ts("2007-05-06 08:00:00"), "<c/>", 1),
+    }

@@ -145,62 +145,87 @@ def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return _read_or_empty(spark, f"{store}/quarantine", QUARANTINE_SCHEMA, "file_path")
 
 
-UPSERT_SCHEMA = T.StructType(
+CURRENT_SCHEMA = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
         T.StructField("arrived_at", T.TimestampType()),
         T.StructField("xml", T.StringType()),
-        T.StructField("arrivals", T.ArrayType(T.TimestampType())),
+        T.StructField("deliveries", T.LongType()),
+        T.StructField("pub_date", T.DateType()),
+    ]
+)
+ARRIVALS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType()),
         T.StructField("pub_date", T.DateType()),
     ]
 )
 
 
-def upsert_archive(deliveries: DataFrame, table_path: str, days: DataFrame | None = None) -> DataFrame:
-    """Merge deliveries into the current-archive table at ``table_path``.
-
-    The table is partitioned by publication day and keeps, per file path,
-    the latest delivery's xml and arrival and the set of all arrival times
-    seen.  Only the days the batch touches are read, merged and replaced:
-    a union with their stored rows and one aggregate per path, where the
-    latest arrival wins, so an older delivery never replaces a newer one and
-    replaying a batch changes nothing.  Copies of one delivery collapse in
-    the map-side pre-aggregate.  The merged days are checkpointed before
+def _of_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """Stored rows of ``days`` (NULL-safe, so paths without a day are merged too)."""
+    # Days are calendar dates, a few hundred per year of archive.
+    d = F.broadcast(days.select(F.col("pub_date").alias("_day")))
+    return stored.join(d, stored["pub_date"].eqNullSafe(d["_day"]), "left_semi")
+
+
+def merge_deliveries(deliveries: DataFrame, table_path: str, days: DataFrame | None = None) -> DataFrame:
+    """Merge deliveries into the current-archive table at ``table_path``; return the merged rows.
+
+    The table is two day-partitioned folders: ``files`` holds per path the
+    latest delivery's xml and arrival and the number of distinct arrivals,
+    ``arrivals`` the distinct ``(file_path, arrived_at)`` pairs behind that
+    count.  Only the days the batch touches are read, merged and replaced.
+    The latest arrival wins through one aggregate per path, so an older
+    delivery never replaces a newer one; arrivals are a set, so replaying a
+    batch changes nothing.  Both aggregates combine map-side, so replays and
+    a path delivered very often add one partial row per task to the shuffle,
+    never a list of its deliveries.  The merged rows are checkpointed before
     they replace their partitions, so the write never reads what it
     overwrites.  ``days`` may pass the batch's days when the caller has
-    already materialized them.
+    already materialized them.  Returns the merged ``files`` rows of the
+    touched days: ``file_path, arrived_at, xml, deliveries, pub_date``.
     """
     spark = deliveries.sparkSession
-    incoming = (
-        deliveries.select(*ARCHIVE_COLUMNS)
-        .dropDuplicates(["file_path", "arrived_at"])
-        .select(
-            "file_path", path_date("file_path").alias("pub_date"), "arrived_at", "xml",
-            F.array("arrived_at").alias("arrivals"),
-        )
-    )
+    incoming = deliveries.select(*ARCHIVE_COLUMNS).withColumn("pub_date", path_date("file_path"))
     if days is None:
         days = checkpointed(incoming.select("pub_date").distinct())
-    stored = _read_or_empty(spark, table_path, UPSERT_SCHEMA, "file_path")
-    # Days are calendar dates, a few hundred per year of archive.
-    touched = stored.join(F.broadcast(days), "pub_date", "left_semi").select(*[f.name for f in UPSERT_SCHEMA.fields])
-    merged = (
-        incoming.unionByName(touched)
+    else:
+        # Deliveries outside the caller's days would overwrite days not merged.
+        incoming = _of_days(incoming, days)
+    stored_pairs = _of_days(_read_or_empty(spark, f"{table_path}/arrivals", ARRIVALS_SCHEMA, "file_path"), days)
+    pairs = checkpointed(
+        incoming.select(*[f.name for f in ARRIVALS_SCHEMA.fields])
+        .unionByName(stored_pairs.select(*[f.name for f in ARRIVALS_SCHEMA.fields]))
+        .dropDuplicates(["file_path", "arrived_at"])
+    )
+    counts = pairs.groupBy("file_path").agg(F.count(F.lit(1)).alias("deliveries"))
+    stored = _of_days(_read_or_empty(spark, f"{table_path}/files", CURRENT_SCHEMA, "file_path"), days)
+    latest = (
+        incoming.select("file_path", "arrived_at", "xml", "pub_date")
+        .unionByName(stored.select("file_path", "arrived_at", "xml", "pub_date"))
         .groupBy("file_path")
         .agg(
             F.first("pub_date").alias("pub_date"),
             F.max("arrived_at").alias("arrived_at"),
             F.max_by("xml", "arrived_at").alias("xml"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("arrivals")))).alias("arrivals"),
         )
-        .select(*[f.name for f in UPSERT_SCHEMA.fields])
     )
-    replace_days(checkpointed(merged), days, table_path, ["pub_date"], "file_path")
-    return read_current_archive(spark, table_path)
+    merged = checkpointed(latest.join(counts, "file_path").select(*[f.name for f in CURRENT_SCHEMA.fields]))
+    replace_days(pairs, days, f"{table_path}/arrivals", ["pub_date"], "file_path")
+    replace_days(merged, days, f"{table_path}/files", ["pub_date"], "file_path")
+    return merged
+
+
+def upsert_archive(deliveries: DataFrame, table_path: str, days: DataFrame | None = None) -> DataFrame:
+    """Merge deliveries into the current-archive table at ``table_path``; return the whole table."""
+    merge_deliveries(deliveries, table_path, days)
+    return read_current_archive(deliveries.sparkSession, table_path)
 
 
 def read_current_archive(spark: SparkSession, table_path: str) -> DataFrame:
     """The upserted archive: ``file_path, pub_date, arrived_at, xml, deliveries``."""
-    return _read_or_empty(spark, table_path, UPSERT_SCHEMA, "file_path").select(
-        "file_path", "pub_date", "arrived_at", "xml", F.size("arrivals").cast("bigint").alias("deliveries")
+    return _read_or_empty(spark, f"{table_path}/files", CURRENT_SCHEMA, "file_path").select(
+        "file_path", "pub_date", "arrived_at", "xml", "deliveries"
     )

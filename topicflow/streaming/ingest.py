@@ -27,9 +27,8 @@ from topicflow.plans.articles import (
     ARTICLE_SCHEMA,
     QUARANTINE_SCHEMA,
     _article_rows,
+    merge_deliveries,
     read_article_table,
-    read_current_archive,
-    upsert_archive,
 )
 from topicflow.plans.inputs import NewsTables
 from topicflow.plans.store import read_days, replace_days
@@ -48,12 +47,6 @@ def archive_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
     )
 
 
-def _current_of_days(spark: SparkSession, store: str, days: DataFrame) -> DataFrame:
-    current = read_current_archive(spark, f"{store}/current")
-    # Days are calendar dates, a few hundred per year of archive.
-    return current.join(F.broadcast(days), "pub_date", "left_semi").select("file_path", "pub_date", "arrived_at", "xml")
-
-
 def apply_deliveries(
     batch: DataFrame, store: str, tables: NewsTables | None = None, sector: str = daily.DEFAULT_SECTOR,
     year: int = daily.DEFAULT_YEAR,
@@ -63,12 +56,11 @@ def apply_deliveries(
     With ``tables`` (the keyword, stop-word, vocabulary and matrix inputs),
     the daily sector topics of the touched days are recomputed too.
     """
-    spark = batch.sparkSession
     days = checkpointed(batch.select(path_date("file_path").alias("pub_date")).where(F.col("pub_date").isNotNull()).distinct())
     if days.isEmpty():
         return
-    upsert_archive(batch, f"{store}/current", days)
-    files = _current_of_days(spark, store, days)
+    # The merge returns the touched days' current files, already materialized.
+    files = merge_deliveries(batch, f"{store}/current", days).select("file_path", "pub_date", "arrived_at", "xml")
     if tables is None:
         # Parsed once for both tables; the touched days are a bounded slice.
         parsed = compact_parsed(parse_files(files)).persist(StorageLevel.MEMORY_AND_DISK)
