@@ -18,7 +18,6 @@ from topicflow.operators.analyze import term_occurrences, with_stopfree_tokens,
 from topicflow.operators.ordinals import assign_dense_ids
 from topicflow.operators.scoring import (
     article_scores,
-    count_scores,
     label_topic_terms,
     scores_rows,
     share_rows,
@@ -30,6 +29,7 @@ from topicflow.plans.inputs import NewsTables
 from topicflow.plans.report import (
     fit_summary,
     load_or_retrain_matrix,
+    score_docword_files,
     topic_report as report_of,
     train_topic_model,
 )
@@ -100,14 +100,7 @@ def count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def docword_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic mix of every docword document under the stored matrix, written as a table."""
     t = _tables(spark, tables_dir)
-    out = new_run_dir(spark, "docword_topics")
-    lines = t.docword_lines()
-    dw.docword_bad_lines(lines).write.mode("overwrite").parquet(f"{out}/bad_lines")
-    keys = ["file", "doc_id"]
-    per_doc, topics = count_scores(dw.docword_triples(lines), t.topic_weights(), keys)
-    mix = share_rows(per_doc, keys, topics)
-    mix.write.mode("overwrite").parquet(f"{out}/shares")
-    return spark.read.parquet(f"{out}/shares")
+    return score_docword_files(t.docword_lines(), t.topic_weights(), new_run_dir(spark, "docword_topics"))
 
 
 # ---- archive scans -------------------------------------------------------

@@ -2,7 +2,9 @@
 
 ``train_topic_model`` fits LDA to the docword files; ``topic_report`` turns a
 fitted model into each topic's heaviest terms labelled with words;
-``load_or_retrain_matrix`` gives scoring jobs one validated matrix table.
+``load_or_retrain_matrix`` gives scoring jobs one validated matrix table;
+``score_docword_files`` writes the topic mix of every document of docword
+files, with or without their three header lines.
 """
 
 from __future__ import annotations
@@ -14,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.operators import model as lda
-from topicflow.operators.scoring import label_topic_terms, top_topic_terms
+from topicflow.operators.scoring import count_scores, label_topic_terms, share_rows, top_topic_terms
 from topicflow.plans.inputs import NewsTables
-from topicflow.sources.docword import count_vectors, docword_header
+from topicflow.sources.docword import count_vectors, docword_bad_lines, docword_header, docword_triples
 
 
 @dataclass
@@ -37,6 +39,30 @@ def training_vocab_size(lines: DataFrame) -> int:
     return int(values.pop())
 
 
+def matrix_vocab_size(topic_weights: DataFrame) -> int:
+    """V of a matrix: its highest 0-based term id plus one (0 for an empty matrix)."""
+    top = topic_weights.agg(F.max("term_id")).first()[0]
+    return 0 if top is None else int(top) + 1
+
+
+def score_docword_files(lines: DataFrame, topic_weights: DataFrame, out: str, has_header: bool = True) -> DataFrame:
+    """Topic mix (``file, doc_id, topic, topic_share``) of every docword document, written to ``out``.
+
+    With ``has_header`` word ids are bounded by line 2 of each file; a
+    headerless file (triples from its first line on) is bounded by the
+    matrix's own size, the only V it has.  Rejected lines go to
+    ``<out>/bad_lines``, the mix to ``<out>/shares``, which is read back.
+    """
+    spark = lines.sparkSession
+    vocab_size = None if has_header else matrix_vocab_size(topic_weights)
+    triples = docword_triples(lines, has_header, vocab_size)
+    docword_bad_lines(lines, has_header, vocab_size).write.mode("overwrite").parquet(f"{out}/bad_lines")
+    keys = ["file", "doc_id"]
+    per_doc, topics = count_scores(triples, topic_weights, keys)
+    share_rows(per_doc, keys, topics).write.mode("overwrite").parquet(f"{out}/shares")
+    return spark.read.parquet(f"{out}/shares")
+
+
 def train_topic_model(
     lines: DataFrame,
     k: int = lda.DEFAULT_K,

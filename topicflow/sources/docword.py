@@ -83,9 +83,9 @@ def judged_lines(lines: DataFrame, has_header: bool = True, vocab_size: int | No
     return parsed.select("file", "line_no", "line", "doc", "word", "n", reason.alias("reason"))
 
 
-def docword_bad_lines(lines: DataFrame, has_header: bool = True) -> DataFrame:
+def docword_bad_lines(lines: DataFrame, has_header: bool = True, vocab_size: int | None = None) -> DataFrame:
     """Quarantine: entry lines that are neither blank nor a valid triple."""
-    return judged_lines(lines, has_header).where(F.col("reason").isNotNull()).select(
+    return judged_lines(lines, has_header, vocab_size).where(F.col("reason").isNotNull()).select(
         "file", "line_no", "line", "reason"
     )
 
