@@ -79,8 +79,8 @@ def mix_sources(
     ``fraction`` of the corpus's tokens, counted as space-separated words.
 
     A leaf's documents are shuffled anew for every epoch.  Its budget takes
-    whole epochs first, then the shortest prefix of the next one that uses the
-    budget up (the last document may exceed it).
+    whole epochs first, then the prefix of the next one that comes closest to
+    what is left.
 
     Null levels are a child of their own.  Null and empty texts have one
     token.  Rows that repeat an id and their text share one verdict.  A column
@@ -130,7 +130,12 @@ def mix_sources(
             .select(*(f"r.{c}" for c in partly.columns if c != "rest"), F.col("l._rest").alias("rest"))
         )
     upto = F.sum("tokens").over(Window.partitionBy(*names).orderBy("place"))
-    last = partly.withColumn("upto", upto).where("upto - tokens < rest").groupBy(*names).agg(F.max("place").alias("last"))
+    last = (
+        partly.withColumn("upto", upto)
+        .groupBy(*names)
+        .agg(F.max(F.when(F.expr("upto - tokens / 2 <= rest"), F.col("place"))).alias("last"), F.min("finer").alias("finer"))
+        .withColumn("last", F.coalesce("last", F.shiftleft("finer", 64 - 2 * _PART_BITS) - 1))  # else all before this part
+    )
     cuts = leaves.alias("l").join(last.alias("r"), same("l", "r"), "left").select(*(F.col(f"l.{n}").alias(f"_of{n}") for n in names), F.col("l.whole").alias("_whole"), F.col("r.last").alias("_last"))
     matched = [c.eqNullSafe(F.col(f"_of{n}")) for n, c in zip(names, levels.values())]
     extra = F.coalesce((place(F.col("_whole")) <= F.col("_last")).cast("int"), F.lit(0))
