@@ -8,7 +8,6 @@ a machine-local path.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,12 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
-    base = shared_dir(spark)
-    path = f"{base.rstrip('/')}/runs/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    return path
+    """Path of a fresh folder for one run of ``job`` under the shared folder; whoever writes there creates it."""
+    return f"{shared_dir(spark).rstrip('/')}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def bounded_values(df: DataFrame, column: str, limit: int, what: str) -> list:
