@@ -34,7 +34,7 @@ from topicflow.llm.tables import named, small
 from topicflow.session import checkpointed
 
 #: A text's smallest shingle hashes, kept to thin out the candidates of step 2.  Up to this size they are all of them.
-_SAMPLE = 256
+_SAMPLE = 512
 #: Standard deviations by which a sample may fall short of the threshold.
 _SLACK = 4
 #: Bins of a coarser and cheaper estimate, four bits each, in four longs.  Of these, so many must agree: two texts of
@@ -58,7 +58,7 @@ _CLOSE = (
     # The shingles that a linked pair has in common at least, as far as the samples show them; whole texts show all.
     " and size(array_intersect(a.sample, b.sample)) >= {fraction} * (a.n + b.n) / 2 - 0.001"
     f" + if(greatest(a.n, b.n) <= {_SAMPLE}, 0, {{fraction}} * (a.n + b.n) / 2 * ({_SAMPLE} / greatest(a.n, b.n) - 1)"
-    f" - {_SLACK} * sqrt({_SAMPLE} * {{fraction}} * (1 - {{fraction}})))"
+    f" - {_SLACK} * sqrt({_SAMPLE} * {{fraction}} * (1 - {{fraction}}) * (1 - {_SAMPLE} / greatest(a.n, b.n))))"
 )
 
 
@@ -99,7 +99,7 @@ def _marks(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     places, first = np.unique((hashes & np.uint64(_BINS - 1)).astype(np.int64), return_index=True)
     least[places] = hashes[first] >> np.uint64(6) & np.uint64(15)
     packed = np.bitwise_or.reduce(least.reshape(4, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=1)
-    return packed.view(np.int64), hashes[:_SAMPLE].view(np.int64)
+    return packed.view(np.int64), (hashes[:_SAMPLE] >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _increasing(places: np.ndarray) -> int:
@@ -195,10 +195,10 @@ def near_duplicates(
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, len(each)),
-                        pa.array([x.tobytes() for x in each], pa.binary()),
+                        pa.array([x.astype(np.uint32).tobytes() for x in each], pa.binary()),  # half of a hash will do between two texts
                         pa.array([len(x) for x in each], pa.int32()),
                         *(pa.array([x[i] for x in bins], pa.int64()) for i in range(4)),
-                        pa.array(samples, pa.list_(pa.int64())),
+                        pa.array(samples, pa.list_(pa.int32())),
                     ],
                     ["node", "shingles", "n", "s0", "s1", "s2", "s3", "sample"],
                 )
@@ -207,7 +207,7 @@ def near_duplicates(
     shingled = checkpointed(
         rows.select(F.col("doc_id").alias("node"), F.lower("text").alias("text"))
         .join(small(shared), "node", "left_semi")
-        .mapInArrow(shingle, f"node {id_type}, shingles binary, n int, s0 bigint, s1 bigint, s2 bigint, s3 bigint, sample array<bigint>")
+        .mapInArrow(shingle, f"node {id_type}, shingles binary, n int, s0 bigint, s1 bigint, s2 bigint, s3 bigint, sample array<int>")
     )
 
     first = _verified(
@@ -251,7 +251,7 @@ def _verified(pairs: DataFrame, shingled: DataFrame, threshold: float) -> DataFr
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [[np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(i)] for i in (2, 3)]
+            sides = [[np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column(i)] for i in (2, 3)]
             alike = [aligned_similarity(x, y, threshold) >= threshold for x, y in zip(*sides)]
             yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
