@@ -80,37 +80,35 @@ def fit_toxicity(
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
     fairness: float = 10.0,
     max_features: int = 4000,
-    steps: int = 1000,
+    steps: int = 600,
 ) -> ToxicityModel:
     """Fit a model to (text, label) pairs; ``fairness`` weighs the penalty on score changes between twins."""
-    texts = [set(_WORD.findall(t.lower())) for t, _ in labelled]
     y = np.array([label for _, label in labelled], float)
     if not len(y) or y.min() == y.max():
         return ToxicityModel({}, 3.0 if len(y) and y[0] else -3.0)
-    seen = [_seen(t) for t in texts]
-    count = (Counter(), Counter())
-    for found, label in zip(seen, y):
-        count[int(label)].update(found)
     toxic, clean = y.sum(), len(y) - y.sum()
+    group_of = {term: group for group in identity_terms for term in group}
+    words_of = lambda text: set(_WORD.findall(text.lower()))
+    in_toxic = Counter(f for text, label in labelled if label for f in _seen(words_of(text)))
+    # Only what more than one toxic text has can be a sign of toxicity.  Texts are gone through again rather than kept as
+    # sets of features, which would take many times their size.
+    candidates = {f for f, n in in_toxic.items() if n > 1} | group_of.keys()
+    everywhere = Counter(f for text, _ in labelled for f in _seen(words_of(text)) & candidates)
     # Signs of toxicity: features in more toxic texts than their number and the share of toxic texts explain.  As many
     # features as there are would show a gain of about this size by chance.
-    gain = {f: n * np.log(n * len(y) / (toxic * (n + count[0][f]))) for f, n in count[1].items()}
-    chance = np.log(len(gain) + 1)
+    gain = {f: in_toxic[f] * np.log(in_toxic[f] * len(y) / (toxic * everywhere[f])) for f in candidates if in_toxic[f]}
+    chance = np.log(len(in_toxic) + 1)
     names = sorted((f for f in gain if gain[f] > chance), key=lambda f: (-gain[f], f))[:max_features]
-    group_of = {term: group for group in identity_terms for term in group}
-    names = list(dict.fromkeys([*names, *(term for term in group_of if count[0][term] + count[1][term])]))
+    names = list(dict.fromkeys([*names, *(term for term in group_of if everywhere[term])]))
     index = {f: i for i, f in enumerate(names)}
 
-    def row(found: set[str]) -> np.ndarray:
-        return np.array([index[f] for f in found if f in index], np.int64)
-
-    rows = [row(f) for f in seen]
+    rows = [np.array([index[f] for f in sorted(_seen(words_of(text)) & index.keys())], np.int64) for text, _ in labelled]
     text = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     feature = np.concatenate(rows)
     # Differences between a text and its twins, as (twin pair, feature, +1 or -1).
     pairs: list[tuple[int, int, int]] = []
     n_pairs = 0
-    for words in texts:
+    for words in (words_of(text) for text, _ in labelled):
         for term in sorted(words & group_of.keys()):
             for other in group_of[term]:
                 if other != term:
@@ -137,7 +135,7 @@ def fit_toxicity(
     return ToxicityModel({f: float(w) for f, w in zip(names, weights) if abs(w) > 1e-3}, offset)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, learn_from: Column, max_labelled: int = 8_000) -> list[tuple[str, int]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, learn_from: Column, max_labelled: int = 5_000) -> list[tuple[str, int]]:
     """Up to ``max_labelled`` labelled texts, chosen by a hash of the id, for ``fit_toxicity``.
 
     ``learn_from`` is a condition on ``doc_id``.  Rows without a text or label are left out.
