@@ -110,14 +110,12 @@ def build_article_table(archive: DataFrame, store: str) -> DataFrame:
     )
     days = (
         diff.select(F.coalesce(F.col("n.pub_date"), F.col("o.pub_date")).alias("pub_date"))
-        .where(F.col("pub_date").isNotNull())
         .distinct()
     )
     days = checkpointed(days)
     if days.isEmpty():
         return read_article_table(spark, store)
-    # Days are calendar dates: a few hundred rows per year of archive.
-    changed = current_files(archive).join(F.broadcast(days), "pub_date", "left_semi")
+    changed = _of_days(current_files(archive), days)
     parsed = parse_files(changed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         replace_days(

@@ -45,12 +45,13 @@ def matrix_vocab_size(topic_weights: DataFrame) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def score_docword_files(lines: DataFrame, topic_weights: DataFrame, out: str, has_header: bool = True) -> DataFrame:
+def score_docword_files(lines: DataFrame, topic_weights: DataFrame, out: str, has_header: bool | None = True) -> DataFrame:
     """Topic mix (``file, doc_id, topic, topic_share``) of every docword document, written to ``out``.
 
     With ``has_header`` word ids are bounded by line 2 of each file; a
     headerless file (triples from its first line on) is bounded by the
-    matrix's own size, the only V it has.  Rejected lines go to
+    matrix's own size, the only V it has.  With None each file is looked at:
+    it has a header if its first three lines are single integers.  Rejected lines go to
     ``<out>/bad_lines``, the mix to ``<out>/shares``, which is read back.
     """
     spark = lines.sparkSession
@@ -99,7 +100,7 @@ def load_or_retrain_matrix(tables: NewsTables, store: str, retrain: bool = False
     """The matrix scoring jobs read: stored, or retrained when asked; validated and written.
 
     Validation checks the matrix against the vocabulary file: every
-    ``(term_id 0..V-1, topic)`` once, with a positive weight.
+    ``(term_id 0..V-1, topic)`` once, with a positive weight (or 0, if retrained).
     """
     if retrain:
         fitted = train_topic_model(tables.docword_lines(), seed=seed, model_path=f"{store}/model")
@@ -107,7 +108,8 @@ def load_or_retrain_matrix(tables: NewsTables, store: str, retrain: bool = False
     else:
         matrix = tables.topic_weights()
     v = tables.vocab_lines().count()
-    lda.validate_matrix(matrix, v)
+    # Terms that the training files never use have weight 0 in a retrained matrix.
+    lda.validate_matrix(matrix, v, allow_zero=retrain)
     matrix.select(
         F.col("term_id").cast("bigint"), F.col("topic").cast("int"), F.col("weight").cast("double")
     ).write.mode("overwrite").parquet(f"{store}/topic_matrix")

@@ -40,20 +40,29 @@ def docword_header(lines: DataFrame) -> DataFrame:
     return files.join(per_file, "file", "left")
 
 
-def judged_lines(lines: DataFrame, has_header: bool = True, vocab_size: int | None = None) -> DataFrame:
+def judged_lines(lines: DataFrame, has_header: bool | None = True, vocab_size: int | None = None) -> DataFrame:
     """Every non-blank entry line with its parse and a rejection reason.
 
     Columns: file, line_no, line, doc, word, n, reason (NULL when valid).
     With ``has_header`` the first three lines are skipped and V comes from
     line 2 of the same file; otherwise ``vocab_size`` bounds word ids, if given.
+    With None each file is looked at: it has a header if its first three lines
+    are single integers.
     """
     body = lines.where(F.col("line_no") > HEADER_LINES) if has_header else lines
     stripped = body.select("file", "line_no", "line", _strip(F.col("line")).alias("s")).where(
         F.col("s") != ""
     )
-    if has_header:
-        sizes = docword_header(lines).select("file", F.col("n_terms").alias("v"))
-        stripped = stripped.join(sizes, "file", "left")
+    if has_header is not False:
+        # One row a file.  Broadcast, so that the lines of a large file keep their own partitions instead of meeting in one.
+        header = docword_header(lines)
+        found = F.col("n_docs").isNotNull() & F.col("n_terms").isNotNull() & F.col("n_entries").isNotNull()
+        sizes = header.select("file", F.col("n_terms").alias("v"), found.alias("headed"))
+        stripped = stripped.join(F.broadcast(sizes), "file", "left")
+        if has_header is None:
+            stripped = stripped.where(~F.col("headed") | (F.col("line_no") > HEADER_LINES)).withColumn(
+                "v", F.when(F.col("headed"), F.col("v")).otherwise(F.lit(vocab_size).cast("bigint"))
+            )
     else:
         stripped = stripped.withColumn("v", F.lit(vocab_size).cast("bigint"))
     fields = stripped.withColumn("f", F.split(F.col("s"), " ", -1))
@@ -83,14 +92,14 @@ def judged_lines(lines: DataFrame, has_header: bool = True, vocab_size: int | No
     return parsed.select("file", "line_no", "line", "doc", "word", "n", reason.alias("reason"))
 
 
-def docword_bad_lines(lines: DataFrame, has_header: bool = True, vocab_size: int | None = None) -> DataFrame:
+def docword_bad_lines(lines: DataFrame, has_header: bool | None = True, vocab_size: int | None = None) -> DataFrame:
     """Quarantine: entry lines that are neither blank nor a valid triple."""
     return judged_lines(lines, has_header, vocab_size).where(F.col("reason").isNotNull()).select(
         "file", "line_no", "line", "reason"
     )
 
 
-def docword_triples(lines: DataFrame, has_header: bool = True, vocab_size: int | None = None) -> DataFrame:
+def docword_triples(lines: DataFrame, has_header: bool | None = True, vocab_size: int | None = None) -> DataFrame:
     """Valid triples as 0-based ``(file, doc_id, term_id, n)``, repeated pairs summed."""
     valid = judged_lines(lines, has_header, vocab_size).where(F.col("reason").isNull())
     return valid.groupBy(

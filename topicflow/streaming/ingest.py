@@ -39,10 +39,15 @@ RESULT_SCHEMA = daily.MIX_SCHEMA
 
 
 def archive_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of delivery rows from Parquet files dropped into ``landing``."""
+    """A stream of delivery rows from Parquet files dropped into ``landing``.
+
+    Files count however old their file time is.  The stream therefore
+    remembers every landed file, so land few and large ones.
+    """
     return (
         spark.readStream.schema(ARCHIVE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")
         .parquet(landing)
     )
 
@@ -56,7 +61,7 @@ def apply_deliveries(
     With ``tables`` (the keyword, stop-word, vocabulary and matrix inputs),
     the daily sector topics of the touched days are recomputed too.
     """
-    days = checkpointed(batch.select(path_date("file_path").alias("pub_date")).where(F.col("pub_date").isNotNull()).distinct())
+    days = checkpointed(batch.select(path_date("file_path").alias("pub_date")).distinct())
     if days.isEmpty():
         return
     # The merge returns the touched days' current files, already materialized.
