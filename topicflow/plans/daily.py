@@ -233,6 +233,7 @@ def run_daily_sector_topics(
     retrain: bool = False,
     max_n: int = DEFAULT_MAX_N,
     topic_weights: DataFrame | None = None,
+    resume: bool = True,
 ) -> DataFrame:
     """The daily job with its side effects, restartable day by day.
 
@@ -243,7 +244,9 @@ def run_daily_sector_topics(
       pub_date, replacing only the days computed now;
     * each finished day, empty days too, is appended to ``<store>/day_log``
       under the run's settings, after the results are written;
-    * days already finished under the same settings are skipped.
+    * days already finished under the same settings and with the same matrix,
+      vocabulary, keywords and stop words are skipped, unless ``resume`` is
+      false: then all days of the run date are computed and replaced.
 
     Returns this run date's stored rows, read back.
     """
@@ -252,6 +255,8 @@ def run_daily_sector_topics(
     if retrain and topic_weights is None:
         raise ValueError("retrain needs the retrained topic_weights")
     matrix = topic_weights if topic_weights is not None else tables.topic_weights()
+    inputs = (matrix, tables.vocab_lines(), tables.sector_keywords(), tables.stopword_list())
+    settings += ";inputs=" + "-".join(map(_fingerprint, inputs))
 
     # The year's current files are parsed once and reused by the quarantine,
     # the day set and the scoring, instead of re-reading and re-deduplicating
@@ -263,10 +268,10 @@ def run_daily_sector_topics(
         quarantine(parsed).write.mode("overwrite").parquet(f"{store}/quarantine")
         done = finished_days(read_day_log(spark, f"{store}/day_log"), settings)
         # Finished days are calendar dates, bounded by the calendar.
-        todo = parsed.join(F.broadcast(done), "pub_date", "left_anti")
+        todo = parsed.join(F.broadcast(done), "pub_date", "left_anti") if resume else parsed
         # Fixed before any write: the log read above changes once this run appends.
         days = checkpointed(
-            todo.select("pub_date").distinct().withColumn("run_date", F.lit(run_date).cast("date"))
+            (todo.select("pub_date") if resume else todo.select("pub_date").union(done)).distinct().withColumn("run_date", F.lit(run_date).cast("date"))
         )
         mix = daily_sector_topics(tables, year, sector, text, max_n, topic_weights=matrix, parsed=todo)
         rows = mix.withColumn("run_date", F.lit(run_date).cast("date")).select(*[f.name for f in MIX_SCHEMA.fields])
@@ -277,6 +282,12 @@ def run_daily_sector_topics(
     return stored_daily_topics(tables, store, run_date)
 
 
+def _fingerprint(table: DataFrame) -> str:
+    """A number that changes with the rows of a parameter table, not with their order."""
+    total = table.agg(F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()[0]
+    return format(int(total or 0) % 2**64, "x")
+
+
 def stored_daily_topics(tables: NewsTables, store: str, run_date: str | None = None) -> DataFrame:
     """Rows stored under ``<store>/daily_topics``, optionally for one run date."""
     rows = read_days(tables.spark, f"{store}/daily_topics", MIX_SCHEMA, "file_path")
@@ -291,15 +302,17 @@ def late_arrival_rescore(
     since: str = "2008-01-01 00:00:00",
     year: int = DEFAULT_YEAR,
     sector: str = DEFAULT_SECTOR,
+    run_date: str = "2008-01-02",
 ) -> DataFrame:
     """Recompute only the days that received files after ``since``.
 
     Affected days are those named by the paths of deliveries newer than
     ``since``; their current articles are rescored over the whole archive
-    and their stored results under ``<store>/rescored`` replaced.
+    and replace their results of ``run_date`` in ``<store>/daily_topics``.
+    Returns the new rows of the affected days alone.
     """
     archive = tables.archive()
-    affected = (
+    affected = checkpointed(
         archive.where(F.col("arrived_at") > F.lit(since).cast("timestamp"))
         .select(path_date("file_path").alias("pub_date"))
         .where(F.col("pub_date").isNotNull())
@@ -313,6 +326,8 @@ def late_arrival_rescore(
         .drop("_day")
     )
     mix = daily_sector_topics(tables, year, sector, archive=days_only)
-    replace_days(mix, affected.where(F.year("pub_date") == year), f"{store}/rescored", ["pub_date"], "file_path")
-    schema = T.StructType([f for f in MIX_SCHEMA.fields if f.name != "run_date"])
-    return read_days(tables.spark, f"{store}/rescored", schema, "file_path").select(*MIX_COLUMNS)
+    run = F.lit(run_date).cast("date")
+    days = affected.where(F.year("pub_date") == year).withColumn("run_date", run)
+    rows = mix.withColumn("run_date", run).select(*[f.name for f in MIX_SCHEMA.fields])
+    replace_days(rows, days, f"{store}/daily_topics", ["run_date", "pub_date"], "file_path")
+    return stored_daily_topics(tables, store, run_date).join(F.broadcast(affected), "pub_date", "left_semi").select(*MIX_COLUMNS)

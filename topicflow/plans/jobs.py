@@ -100,7 +100,7 @@ def count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def docword_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic mix of every docword document under the stored matrix, written as a table."""
     t = _tables(spark, tables_dir)
-    return score_docword_files(t.docword_lines(), t.topic_weights(), new_run_dir(spark, "docword_topics"))
+    return score_docword_files(t.docword_lines(), t.topic_weights(), new_run_dir(spark, "docword_topics"), has_header=None)
 
 
 # ---- archive scans -------------------------------------------------------
@@ -258,7 +258,7 @@ def unmatchable_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The same rule the whole-word filter applies: only lower-case runs of
     # a-z can ever equal a token of letters-only text.
     low = F.lower("keyword")
-    bad = kw.where(~low.rlike("^[a-z]+$"))
+    bad = kw.where((low == "") | low.rlike("[^a-z]"))
     reason = (
         F.when(low == "", F.lit("empty keyword"))
         .when(low.rlike(r"\s"), F.lit("holds white space; tokens never do"))
@@ -410,7 +410,7 @@ def legacy_shifted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_topics_sink(spark: SparkSession, tables_dir: str, run_date: str = "2008-01-02") -> DataFrame:
     """Daily mixes stored under the run date, partitioned by run date and day, read back."""
     t = _tables(spark, tables_dir)
-    return daily.run_daily_sector_topics(t, new_run_dir(spark, "daily_topics_sink"), run_date=run_date)
+    return daily.run_daily_sector_topics(t, new_run_dir(spark, "daily_topics_sink"), run_date=run_date, resume=False)
 
 
 def late_arrival_rescore(spark: SparkSession, tables_dir: str, since: str = "2008-01-01 00:00:00") -> DataFrame:
