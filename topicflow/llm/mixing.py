@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicflow.llm.tables import named
+from topicflow.llm.tables import named, small
 from topicflow.session import checkpointed
 
 #: A leaf's shuffled documents are split into 2 to this power parts, twice, before single documents are ranked.
@@ -112,7 +112,7 @@ def mix_sources(
     same = lambda a, b: [F.col(f"{a}.{n}").eqNullSafe(F.col(f"{b}.{n}")) for n in names]
     partly = (
         rows.alias("r")
-        .join(leaves.where("rest > 0").alias("l"), same("r", "l"))
+        .join(small(leaves.where("rest > 0").alias("l")), same("r", "l"))
         .select("r.*", "l.rest", F.xxhash64(F.lit(seed), F.col("l.whole"), F.col("r.id"), F.col("r.size")).alias("place"))
         .withColumn("part", part)
         .withColumn("finer", finer)
@@ -137,6 +137,8 @@ def mix_sources(
         .withColumn("last", F.coalesce("last", F.shiftleft("finer", 64 - 2 * _PART_BITS) - 1))  # else all before this part
     )
     cuts = leaves.alias("l").join(last.alias("r"), same("l", "r"), "left").select(*(F.col(f"l.{n}").alias(f"_of{n}") for n in names), F.col("l.whole").alias("_whole"), F.col("r.last").alias("_last"))
+    # One row a leaf: sent to the documents if few, so that a large leaf's texts aren't gathered in one task.
+    cuts = small(checkpointed(cuts))
     matched = [c.eqNullSafe(F.col(f"_of{n}")) for n, c in zip(names, levels.values())]
     extra = F.coalesce((place(F.col("_whole")) <= F.col("_last")).cast("int"), F.lit(0))
     return docs.join(cuts, matched).select(*map(named, docs.columns), (F.col("_whole") + extra).alias("epochs"))
