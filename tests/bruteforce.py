@@ -53,17 +53,20 @@ def parse(xml):
 
 
 def articles(root):
-    """[(ordinal, [(class, [paragraphs])])] for each body.content under body."""
+    """[(ordinal, [(class, [paragraphs])])] for each body.content in the document."""
     out = []
-    body = root.find("body")
-    if body is None:
-        return out
-    for i, content in enumerate(body.findall("body.content")):
+    for i, content in enumerate(root.iter("body.content")):
         blocks = [(b.get("class"), [paragraph_text(p) for p in b.findall("p")]) for b in content.findall("block")]
         out.append((i, blocks))
     return out
 
 
+def headlines(root):
+    """[(ordinal, hl1, hl2)] for each hedline in the document."""
+    first = lambda h, tag: next((paragraph_text(x) for x in h.findall(tag)), None)
+    return [(i, first(h, "hl1"), first(h, "hl2")) for i, h in enumerate(root.iter("hedline"))]
+
+
 def first_paragraph(blocks):
     if not blocks or not blocks[-1][1]:
         return ""

@@ -6,7 +6,7 @@ import pytest
 
 import bruteforce as bf
 from topicflow.plans import jobs
-from topicflow.sources.archive import current_files, headlines, parse_files, quarantine, texts_of_files
+from topicflow.sources.archive import articles, current_files, headlines, parse_files, path_date, quarantine, texts_of_files
 
 
 def archive_rows(spark, folder):
@@ -146,3 +146,40 @@ def test_strip_markup_option(spark, sample):
     files = current_files(sample)
     got = {r.file_path: r.text for r in texts_of_files(files, strip_markup=True).collect()}
     assert got["2007/01/02/6.xml"] == "Buy Intel & co\n now"
+
+
+def test_whole_document_counts(spark):
+    # Made-up files; those marked False are deliberately malformed after their root's end.
+    text = "<body.content><block><p>{}</p></block></body.content>"
+    docs = {
+        "<nitf><body/></nitf><oops>": False,
+        "<nitf><body/></nitf> junk": False,
+        "<nitf><body/></nitf><nitf><body/></nitf>": False,
+        "<nitf><body/></nitf><other></other>": False,
+        "<nitf/><other/>": False,
+        "<nitf/>": True,
+        '<?xml version="1.0"?>\n<!-- <old> -->\n<!DOCTYPE nitf SYSTEM "x.dtd">\n<nitf><body/></nitf >\n<!-- </nitf> end -->\n': True,
+        "<nitf><nitf a='>'/><nitf></nitf><body/></nitf>": True,
+        "<nitf><body>" + text.format("a") + "</body><body>" + text.format("b") + text.format("c") + "</body></nitf>": True,
+        "<nitf><head><hedline><hl1>Up &lt; here</hl1></hedline></head><!-- <hedline><hl1>no</hl1></hedline> -->"
+        "<body><hedline/><body.head><hedline id='2'><hl2>two</hl2></hedline></body.head></body></nitf>": True,
+    }
+    at = dt.datetime(2007, 1, 1)
+    rows = [(f"2007/01/01/{i}.xml", xml, at) for i, xml in enumerate(docs)]
+    parsed = parse_files(spark.createDataFrame(rows, "file_path string, xml string, arrived_at timestamp").withColumn("pub_date", path_date("file_path")))
+    bad = {r.file_path for r in quarantine(parsed).collect()}
+    assert [path not in bad for path, _, _ in rows] == list(docs.values())
+    roots = {path: bf.parse(xml) for path, xml, _ in rows}
+    assert {path for path, root in roots.items() if root is None} == bad
+    good = {path: root for path, root in roots.items() if root is not None}
+    assert sorted(tuple(r) for r in headlines(parsed).collect()) == sorted((p, *h) for p, root in good.items() for h in bf.headlines(root))
+    got = {(r.file_path, r.ordinal): [(b.block_class, list(b.p)) for b in r.blocks] for r in articles(parsed).collect()}
+    assert got == {(p, i): blocks for p, root in good.items() for i, blocks in bf.articles(root)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_headlines_match_bruteforce(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    roots = {fp: bf.parse(xml) for fp, (_at, xml) in bf.current_rows(archive_rows(spark, path)).items()}
+    expected = {(fp, *h) for fp, root in roots.items() if root is not None for h in bf.headlines(root)}
+    assert {tuple(r) for r in jobs.xml_headline_scan(spark, path).collect()} == expected

@@ -30,7 +30,7 @@ def test_daily_job_restart_and_run_dates(spark, odd, scratch_dir):
     both = daily.stored_daily_topics(t, scratch_dir)
     assert both.select("run_date").distinct().count() == 2
     assert both.count() == 2 * len(plan)
-    bad = {r.file_path for r in spark.read.parquet(f"{scratch_dir}/quarantine").collect()}
+    bad = {r.file_path for r in read_quarantine(spark, scratch_dir).collect()}
     assert bad and all(p.startswith("2007/") for p in bad)
 
 

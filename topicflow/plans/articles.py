@@ -22,6 +22,7 @@ from topicflow.session import checkpointed
 from topicflow.sources.archive import (
     ARCHIVE_COLUMNS,
     _contents,
+    compact_parsed,
     current_files,
     first_headline,
     first_paragraph,
@@ -64,8 +65,13 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def parse_with_headline(files: DataFrame) -> DataFrame:
+    """Parsed files with their first ``headline``, without the raw XML of well-formed ones."""
+    return compact_parsed(parse_files(files), first_headline().alias("headline"))
+
+
 def _article_rows(parsed: DataFrame) -> DataFrame:
-    contents = _contents(parsed.withColumn("headline", first_headline()), "file_path", "pub_date", "arrived_at", "headline")
+    contents = _contents(parsed, "file_path", "pub_date", "arrived_at", "headline")
     block = F.col("content")["block"]
     return contents.select(
         "file_path",
@@ -81,7 +87,7 @@ def _article_rows(parsed: DataFrame) -> DataFrame:
 
 def articles_of_files(files: DataFrame) -> DataFrame:
     """Article-table rows of current files (``file_path, pub_date, arrived_at, xml``)."""
-    return _article_rows(parse_files(files)).select(*ARTICLE_COLUMNS)
+    return _article_rows(parse_with_headline(files)).select(*ARTICLE_COLUMNS)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
@@ -116,15 +122,14 @@ def build_article_table(archive: DataFrame, store: str) -> DataFrame:
     if days.isEmpty():
         return read_article_table(spark, store)
     changed = _of_days(current_files(archive), days)
-    parsed = parse_files(changed).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_with_headline(changed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         replace_days(
             _article_rows(parsed).select(*[f.name for f in ARTICLE_SCHEMA.fields]),
             days, f"{store}/articles", ["pub_date"], "file_path",
         )
         replace_days(
-            quarantine(parsed).join(parsed.select("file_path", "pub_date"), "file_path")
-            .select(*[f.name for f in QUARANTINE_SCHEMA.fields]),
+            quarantine(parsed, "pub_date"),
             days, f"{store}/quarantine", ["pub_date"], "file_path",
         )
         replace_days(

@@ -237,7 +237,8 @@ def run_daily_sector_topics(
 ) -> DataFrame:
     """The daily job with its side effects, restartable day by day.
 
-    * malformed current files are written to ``<store>/quarantine``;
+    * malformed current files of the days computed now replace those days in
+      ``<store>/quarantine``;
     * the stored matrix is used unless ``retrain`` (then the caller passes the
       retrained ``topic_weights``);
     * results go to ``<store>/daily_topics`` partitioned by run_date and
@@ -258,22 +259,20 @@ def run_daily_sector_topics(
     inputs = (matrix, tables.vocab_lines(), tables.sector_keywords(), tables.stopword_list())
     settings += ";inputs=" + "-".join(map(_fingerprint, inputs))
 
-    # The year's current files are parsed once and reused by the quarantine,
-    # the day set and the scoring, instead of re-reading and re-deduplicating
-    # the archive for each write.
-    parsed = compact_parsed(parse_files(current_files(tables.archive(), year))).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    # Finished days leave before anything is parsed; what remains is parsed
+    # once for the quarantine, the day set and the scoring.
+    done = checkpointed(finished_days(read_day_log(spark, f"{store}/day_log"), settings))
+    files = current_files(tables.archive(), year)
+    if resume:  # finished days are calendar dates, bounded by the calendar
+        files = files.join(F.broadcast(done), "pub_date", "left_anti")
+    parsed = compact_parsed(parse_files(files)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantine(parsed).write.mode("overwrite").parquet(f"{store}/quarantine")
-        done = finished_days(read_day_log(spark, f"{store}/day_log"), settings)
-        # Finished days are calendar dates, bounded by the calendar.
-        todo = parsed.join(F.broadcast(done), "pub_date", "left_anti") if resume else parsed
-        # Fixed before any write: the log read above changes once this run appends.
-        days = checkpointed(
-            (todo.select("pub_date") if resume else todo.select("pub_date").union(done)).distinct().withColumn("run_date", F.lit(run_date).cast("date"))
-        )
-        mix = daily_sector_topics(tables, year, sector, text, max_n, topic_weights=matrix, parsed=todo)
+        dates = parsed.select("pub_date") if resume else parsed.select("pub_date").union(done)
+        days = checkpointed(dates.distinct().withColumn("run_date", F.lit(run_date).cast("date")))
+        if days.isEmpty() and not done.isEmpty():
+            return stored_daily_topics(tables, store, run_date)
+        replace_days(quarantine(parsed, "pub_date"), days.select("pub_date"), f"{store}/quarantine", ["pub_date"], "file_path")
+        mix = daily_sector_topics(tables, year, sector, text, max_n, topic_weights=matrix, parsed=parsed)
         rows = mix.withColumn("run_date", F.lit(run_date).cast("date")).select(*[f.name for f in MIX_SCHEMA.fields])
         replace_days(rows, days, f"{store}/daily_topics", ["run_date", "pub_date"], "file_path")
         append_day_log(days, f"{store}/day_log", settings)

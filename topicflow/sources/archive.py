@@ -46,17 +46,10 @@ NEWS_XML_SCHEMA = T.StructType(
     [
         T.StructField(
             "body",
-            T.StructType(
-                [
-                    T.StructField(
-                        "body.head",
-                        T.StructType([T.StructField("hedline", T.ArrayType(HEDLINE_XML))]),
-                    ),
-                    T.StructField(
-                        "body.content",
-                        T.ArrayType(T.StructType([T.StructField("block", T.ArrayType(BLOCK_XML))])),
-                    ),
-                ]
+            T.ArrayType(
+                T.StructType(
+                    [T.StructField("body.content", T.ArrayType(T.StructType([T.StructField("block", T.ArrayType(BLOCK_XML))])))]
+                )
             ),
         ),
         T.StructField("_corrupt_record", T.StringType()),
@@ -112,15 +105,48 @@ def dated_files(archive: DataFrame, year: int = 2007) -> DataFrame:
     return latest.select("file_path", path_date("file_path").alias("pub_date"), "arrived_at")
 
 
+_COMMENT, _CDATA, _INSTRUCTION = r"<!--.*?-->", r"<!\[CDATA\[.*?\]\]>", r"<\?.*?\?>"
+#: The name of the root element, after declaration, comments and a plain document type.
+_ROOT_NAME = rf"(?s)^\uFEFF?\s*(?:{_INSTRUCTION}\s*|{_COMMENT}\s*|<!DOCTYPE[^<>\[]*>\s*)*<([^\s<>/!?]+)"
+#: Comments and CDATA are matched first, so that elements inside them don't count.
+_HEDLINES = rf"(?s){_COMMENT}|{_CDATA}|<hedline(?:\s[^>]*)?/>|<hedline(?:\s[^>]*)?>.*?</hedline\s*>"
+
+
+def goes_on_after_root(xml: Column) -> Column:
+    """Whether more than comments, instructions and white space follows the root element's end.
+
+    ``from_xml`` stops reading there.  Most documents name their root's end
+    once, as the last thing in the text; only others are looked at tag by tag.
+    """
+    name = F.regexp_extract(xml, _ROOT_NAME, 1)
+    end = F.concat(F.lit("</"), name)
+    plain = F.substring(xml, F.instr(xml, end) + F.length(end), F.length(xml)).rlike(r"^\s*>\s*$")
+    tag = F.concat(F.lit(r"</?\Q"), name, F.lit(r"""\E(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""))
+
+    def depth(now: Column, tag: Column) -> Column:
+        """Open elements of the root's name; -1 once one follows the root's end."""
+        step = F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
+        return F.when(now.isNull(), step).when(now <= 0, -1).otherwise(now + step)
+
+    def more(bare: Column) -> Column:
+        tags = F.regexp_extract_all(bare, tag, F.lit(0))
+        closed = F.aggregate(tags, F.lit(None).cast("int"), depth) == 0
+        return ~(closed & F.btrim(bare, F.lit(" \t\r\n")).endswith(F.try_element_at(tags, F.lit(-1))))
+
+    bare = F.regexp_replace(xml, rf"(?s){_COMMENT}|{_CDATA}|{_INSTRUCTION}", "")
+    return F.when((name == "") | plain, False).otherwise(F.transform(F.array(bare), more)[0])
+
+
 def parse_files(files: DataFrame) -> DataFrame:
-    """Add the parsed document's ``body`` and ``_corrupt_record`` columns.
+    """Add the parsed document's ``body`` elements and ``_corrupt_record``, which is null for well-formed ones.
 
     The parse runs inside a generator (``inline_outer`` of a one-element
     array), so it is evaluated exactly once per file: filters on its output
     cannot be pushed below it, which would otherwise copy the whole XML parse
     into every predicate that reads it.
     """
-    parsed = F.from_xml(F.col("xml"), NEWS_XML_SCHEMA, {"mode": "PERMISSIVE"})
+    whole = F.when(goes_on_after_root(F.col("xml")), F.lit("<")).otherwise(F.col("xml"))  # "<" is never well-formed
+    parsed = F.from_xml(whole, NEWS_XML_SCHEMA, {"mode": "PERMISSIVE"})
     return files.select("*", F.inline_outer(F.array(parsed)))
 
 
@@ -128,8 +154,8 @@ def is_well_formed() -> Column:
     return F.col("_corrupt_record").isNull()
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
-    """Files that are not well-formed XML: file_path, arrived_at, byte_length, reason."""
+def quarantine(parsed: DataFrame, *keep: str) -> DataFrame:
+    """Files that are not well-formed XML: file_path, arrived_at, byte_length, reason and the columns ``keep``."""
     bad = parsed.where(~is_well_formed())
     truncated = ~F.rtrim(F.col("xml")).endswith(">") | ~F.rtrim(F.col("xml")).rlike(r"</[^<>]+>$")
     return bad.select(
@@ -137,8 +163,10 @@ def quarantine(parsed: DataFrame) -> DataFrame:
         "arrived_at",
         F.octet_length("xml").cast("bigint").alias("byte_length"),
         F.when(truncated, F.lit("not well-formed XML: document ends before its root closes"))
+        .when(goes_on_after_root(F.col("xml")), F.lit("not well-formed XML: content after the root element"))
         .otherwise(F.lit("not well-formed XML: mismatched or unclosed element"))
         .alias("reason"),
+        *keep,
     )
 
 
@@ -159,9 +187,9 @@ def _contents(parsed: DataFrame, *cols: str) -> DataFrame:
     ``posexplode``, keep the optimizer from inferring a filter on the parsed
     document and pushing a copy of the parse below the generator.
     """
-    exploded = parsed.where(is_well_formed()).select(
-        *cols, F.posexplode_outer(F.col("body")["body.content"]).alias("ordinal", "content")
-    )
+    none = F.array().cast(NEWS_XML_SCHEMA["body"].dataType.elementType["body.content"].dataType)
+    contents = F.flatten(F.transform("body", lambda b: F.coalesce(b["body.content"], none)))
+    exploded = parsed.where(is_well_formed()).select(*cols, F.posexplode_outer(contents).alias("ordinal", "content"))
     return exploded.where(F.col("ordinal").isNotNull()).withColumn("ordinal", F.col("ordinal").cast("int"))
 
 
@@ -176,23 +204,23 @@ def articles(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _hedlines() -> Column:
+    """The ``hedline`` elements of ``xml`` as text, wherever they stand."""
+    return F.filter(F.regexp_extract_all(F.col("xml"), F.lit(_HEDLINES), F.lit(0)), lambda x: x.startswith("<hedline"))
+
+
 def headlines(parsed: DataFrame) -> DataFrame:
     """One row per ``hedline`` of each well-formed file: file_path, ordinal, hl1, hl2."""
-    exploded = parsed.where(is_well_formed()).select(
-        "file_path",
-        F.posexplode_outer(F.col("body")["body.head"]["hedline"]).alias("ordinal", "h"),
-    )
-    return exploded.where(F.col("ordinal").isNotNull()).select(
-        "file_path",
-        F.col("ordinal").cast("int").alias("ordinal"),
-        F.get(F.col("h")["hl1"], 0).alias("hl1"),
-        F.get(F.col("h")["hl2"], 0).alias("hl2"),
+    found = parsed.where(is_well_formed()).select("file_path", F.posexplode_outer(_hedlines()).alias("ordinal", "h"))
+    read = found.where(F.col("ordinal").isNotNull()).select(
+        "file_path", F.col("ordinal").cast("int").alias("ordinal"), F.inline_outer(F.array(F.from_xml("h", HEDLINE_XML)))
     )
+    return read.select("file_path", "ordinal", F.get("hl1", F.lit(0)).alias("hl1"), F.get("hl2", F.lit(0)).alias("hl2"))
 
 
 def first_headline() -> Column:
-    """``hl1`` of a parsed file's first hedline, NULL if none."""
-    return F.get(F.try_element_at(F.col("body")["body.head"]["hedline"], F.lit(1))["hl1"], 0)
+    """``hl1`` of the first hedline in ``xml``, NULL if none."""
+    return F.get(F.from_xml(F.get(_hedlines(), F.lit(0)), HEDLINE_XML)["hl1"], F.lit(0))
 
 
 def last_block_paragraphs(blocks: Column | str = "blocks") -> Column:
@@ -211,12 +239,13 @@ def full_text(blocks: Column | str = "blocks") -> Column:
     return F.coalesce(F.array_join(last_block_paragraphs(blocks), " "), F.lit(""))
 
 
-def compact_parsed(parsed: DataFrame) -> DataFrame:
+def compact_parsed(parsed: DataFrame, *more: Column) -> DataFrame:
     """Parsed files without the raw XML of well-formed ones, for reuse across steps.
 
     Only malformed files keep ``xml`` (the quarantine reports on it); the
     others carry just their parsed body, so persisting the result holds each
-    file once, parsed.
+    file once, parsed.  ``more`` are further columns, such as what is still
+    needed of the raw XML.
     """
     return parsed.select(
         "file_path",
@@ -225,6 +254,7 @@ def compact_parsed(parsed: DataFrame) -> DataFrame:
         "body",
         "_corrupt_record",
         F.when(F.col("_corrupt_record").isNotNull(), F.col("xml")).alias("xml"),
+        *more,
     )
 
 

@@ -25,15 +25,15 @@ from pyspark.sql import functions as F
 from topicflow.plans import daily
 from topicflow.plans.articles import (
     ARTICLE_SCHEMA,
-    QUARANTINE_SCHEMA,
     _article_rows,
     merge_deliveries,
+    parse_with_headline,
     read_article_table,
 )
 from topicflow.plans.inputs import NewsTables
 from topicflow.plans.store import read_days, replace_days
 from topicflow.session import checkpointed
-from topicflow.sources.archive import ARCHIVE_SCHEMA, compact_parsed, parse_files, path_date, quarantine
+from topicflow.sources.archive import ARCHIVE_SCHEMA, path_date, quarantine
 
 RESULT_SCHEMA = daily.MIX_SCHEMA
 
@@ -68,15 +68,14 @@ def apply_deliveries(
     files = merge_deliveries(batch, f"{store}/current", days).select("file_path", "pub_date", "arrived_at", "xml")
     if tables is None:
         # Parsed once for both tables; the touched days are a bounded slice.
-        parsed = compact_parsed(parse_files(files)).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_with_headline(files).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             replace_days(
                 _article_rows(parsed).select(*[f.name for f in ARTICLE_SCHEMA.fields]),
                 days, f"{store}/articles", ["pub_date"], "file_path",
             )
             replace_days(
-                quarantine(parsed).join(parsed.select("file_path", "pub_date"), "file_path")
-                .select(*[f.name for f in QUARANTINE_SCHEMA.fields]),
+                quarantine(parsed, "pub_date"),
                 days, f"{store}/quarantine", ["pub_date"], "file_path",
             )
         finally:
