@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from topicflow.llm import queries
 from topicflow.llm.mixing import leaf_budgets, mix_sources
 from topicflow.llm.packing import pack_documents, token_sequences
 from topicflow.llm.sharding import assign_shards, feistel
@@ -67,6 +68,13 @@ def test_mixture_takes_its_share_and_repeats_by_epochs(spark):
     assert mix_sources(docs.limit(0), {}).count() == 0
 
 
+def test_small_sources_reach_their_weights_in_the_mixture(spark, scratch_dir):
+    rows = [(i, "w " * 9 + "w", "es" if i % 10 == 0 else "en", "s") for i in range(2000)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string").write.parquet(f"{scratch_dir}/documents.parquet")
+    taken = dict(queries.mixture(spark, scratch_dir).groupBy("lang").agg(F.sum("epochs")).collect())
+    assert abs(taken["es"] / sum(taken.values()) - 1 / 3) < 0.01  # weights 2 and 4
+
+
 @pytest.mark.parametrize("rows", [1, 2, 7, 1000])
 def test_feistel_permutes(spark, rows):
     got = [r[0] for r in spark.range(rows).select(feistel(F.col("id"), rows, 3)).collect()]

@@ -23,6 +23,9 @@ TOXIC = 0.7
 #: Weights of the training mixture; children that aren't named have 1.
 MIXTURE = {"domain": {"standard": 3.0, "long": 2.0}, "lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
 
+#: How often a document may come in the mixture, so that small sources reach their weights too.
+EPOCHS = 4
+
 #: Addresses decided by hand, as (verdict, host and path).
 URL_RULES = (
     ("allow", "com/"),
@@ -41,7 +44,7 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document goes into the training mixture."""
     docs = read_table(spark, tables_dir, "documents")
-    return mix_sources(docs, MIXTURE).select("doc_id", text_form(F.col("text")).alias("domain"), "lang", "source", "epochs")
+    return mix_sources(docs, MIXTURE, max_epochs=EPOCHS).select("doc_id", text_form(F.col("text")).alias("domain"), "lang", "source", "epochs")
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
