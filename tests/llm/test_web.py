@@ -56,3 +56,12 @@ def test_search_equals_all_products(spark):
         expected |= {(q, n): (i, -s) for n, (s, i) in enumerate(best, 1)}
     assert got == expected
     assert search_inner_products(frame.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_a_small_bad_section_of_a_large_host_is_blocked(spark):
+    # Invented addresses: 100 of 20,000 pages are in a section that is bad throughout.
+    pages = spark.range(20000).select(
+        F.col("id").alias("page_id"), F.concat(F.lit("http://a.example/"), F.when(F.col("id") < 100, "spam/").otherwise("news/"), F.col("id")).alias("url")
+    )
+    judged = judge_urls(pages, [], (F.col("page_id") < 100).cast("int"))
+    assert judged.where("(verdict = 'block') != (page_id < 100)").count() == 0 and judged.count() == 20000

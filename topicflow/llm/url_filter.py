@@ -52,7 +52,7 @@ def judge_urls(
     url_col: str = "url",
     limit: float = 0.5,
     smoothing: float = 10.0,
-    least_share: float = 0.01,
+    least_known: int = 10,
     difference: float = 2.0,
 ) -> DataFrame:
     """Whether to take each page, by its address alone.
@@ -63,12 +63,12 @@ def judge_urls(
 
     ``bad`` is 1 for pages known to be bad, 0 for good ones and null for the
     rest.  Digits in a path segment become ``#``.  Then the tree of each host
-    is walked from its root.  A branch stays apart only if it holds
-    ``least_share`` of its parent's pages and its part of bad pages is over
-    ``difference`` standard errors from its parent's.  All others merge into
-    the wildcard ``*``.  A template's purity is its part of good pages, drawn
-    towards that of all pages as if by ``smoothing`` pages more; templates of
-    a purity below ``limit`` are blocked.
+    is walked from its root.  A branch stays apart only if at least
+    ``least_known`` of its pages are known and its part of bad pages is over
+    ``difference`` standard errors from its parent's, however large the host
+    is.  All others merge into the wildcard ``*``.  A template's purity is its
+    part of good pages, drawn towards that of all pages as if by ``smoothing``
+    pages more; templates of a purity below ``limit`` are blocked.
 
     Null addresses have an empty host and path.  Repeated rows are judged
     alike.  An empty table gives an empty result; other columns are only read
@@ -83,19 +83,19 @@ def judge_urls(
         *(F.coalesce(F.get("parts", F.lit(i)), F.lit("")).alias(s) for i, s in enumerate(steps[:-1])),
         F.when(F.size("parts") > _DEPTH, "**").otherwise("").alias(steps[-1]),
     )
-    counts = [F.sum("n").alias("n"), F.sum("known").alias("known"), F.sum("bad").alias("bad")]
+    counts = [F.sum("known").alias("known"), F.sum("bad").alias("bad")]
     # Addresses of one shape are one row from here on.
     shapes = checkpointed(
-        rows.groupBy("host", *steps).agg(F.count(F.lit(1)).alias("n"), F.count("bad").alias("known"), F.coalesce(F.sum("bad"), F.lit(0.0)).alias("bad"))
+        rows.groupBy("host", *steps).agg(F.count("bad").alias("known"), F.coalesce(F.sum("bad"), F.lit(0.0)).alias("bad"))
     )
     tree = shapes
     for i, (step, keep) in enumerate(zip(steps, kept)):
         parent = ["host", *kept[:i]]
         branches = tree.groupBy(*parent, step).agg(*counts)
-        whole = branches.groupBy(*parent).agg(F.sum("n").alias("all_n"), F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
+        whole = branches.groupBy(*parent).agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
         rate = (F.col("all_bad") + 1) / (F.col("all_known") + 2)
         apart = F.abs(F.col("bad") - F.col("known") * rate) > difference * F.sqrt(F.greatest(F.col("known"), F.lit(1)) * rate * (1 - rate))
-        stays = (F.col(step) == "") | (apart & (F.col("n") >= least_share * F.col("all_n")))
+        stays = (F.col(step) == "") | (apart & (F.col("known") >= least_known))
         merged = branches.join(whole, parent).select(*parent, step, F.when(stays, F.col(step)).otherwise("*").alias(keep))
         tree = checkpointed(tree.join(merged, [*parent, step]))
     overall = shapes.agg(F.coalesce(F.sum("bad") / F.sum("known"), F.lit(0.0))).first()[0] or 0.0
