@@ -4,7 +4,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
+from topicflow.llm import substring_dedup
 from topicflow.llm.components import connected_components
 from topicflow.llm.exact_dedup import mark_copies
 from topicflow.llm.near_dedup import near_duplicates
@@ -81,6 +84,25 @@ def test_removed_passages_match_all_strings_compared(spark, texts):
     assert all(sum(s["end"] - s["start"] for s in r["spans"]) == r["n_bytes"] - len(r["kept"]) for r in rows)
 
 
+def test_a_common_phrase_is_not_gathered_in_one_group(spark, monkeypatch):
+    # Invented texts that have nothing in common but one phrase, too short to be removed.
+    texts = [f"{prose(1000 + i, 12)} the same phrase in every single text {prose(5000 + i, 12)}" for i in range(400)]
+    docs = frame(spark, list(enumerate(texts))).repartition(8).localCheckpoint()
+    shares, apply = [], GroupedData.applyInArrow
+
+    def measured(grouped, func, schema):
+        columns = [F.octet_length(name) for name, kind in grouped._df.dtypes if kind == "binary"]
+        sizes = [r[1] for r in grouped._df.groupBy("range").agg(F.sum(sum(columns))).collect()]
+        shares.append(max(sizes) / sum(sizes))
+        return apply(grouped, func, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+    monkeypatch.setattr(substring_dedup, "_TEXT_PER_RANGE", 1 << 11)
+    monkeypatch.setattr(substring_dedup, "_STRINGS_PER_RANGE", 1 << 8, raising=False)
+    assert repeated_passages(docs).where("size(spans) > 0").count() == 0
+    assert len(shares) == 2 and max(shares) < 0.25
+
+
 @pytest.mark.parametrize("operator", [mark_copies, near_duplicates, repeated_passages])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(frame(spark, [])).count() == 0

@@ -13,7 +13,12 @@ the induction is kept and the tuples are thinned out:
    Spark's shuffle, which spills to disk, and are sorted range by range.
    Neighbours with equal grams and blocks repeat as a whole.
 3. *Induce.*  Blocks that share the gram alone reach past the end of a common
-   passage.  Only their strings are sorted one by one.
+   passage.  Only their strings are sorted one by one, dealt out by their own
+   hashes.
+
+Each task first settles what its own texts show.  Of a gram or string that is
+common everywhere it passes on one tuple, so no range has to hold all places
+of a common phrase.
 
 The result is the same as if all strings of the corpus had been sorted.
 """
@@ -27,13 +32,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.llm.hashing import chunks, prefix_hash, slice_hash, window_hash
+from topicflow.llm.hashing import chunks, mix, prefix_hash, slice_hash, window_hash
 from topicflow.llm.tables import named
 from topicflow.session import checkpointed
 
 #: Bytes of text whose tuples one sort range takes: some 400,000 blocks.
 _TEXT_PER_RANGE = 6 << 20
+#: Strings that one range of the induction takes, about.
+_STRINGS_PER_RANGE = 1 << 17
+#: Tuples that a task gathers before it settles and passes them on.
+_HELD = 1 << 19
 _GRAM = 20
+#: Stands for a block's number in tuples that only tell that their gram is shared.
+_NOTICE = (1 << 32) - 1
 
 
 def _slide(x: np.ndarray, width: int, choose) -> np.ndarray:
@@ -66,13 +77,17 @@ def _blocks(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarr
 
 
 def _short(x: np.ndarray, size: int) -> bytes:
-    """The low ``size`` bytes of each value."""
-    return x.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
+    """The low ``size`` bytes of all values: first the lowest of each, then the next, as such runs compress well."""
+    return x.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
 
 
 def _long(parts: list[bytes], size: int) -> np.ndarray:
     out = np.zeros((sum(map(len, parts)) // size, 8), np.uint8)
-    out[:, :size] = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, size)
+    at = 0
+    for part in parts:
+        n = len(part) // size
+        out[at : at + n, :size] = np.frombuffer(part, np.uint8).reshape(size, n).T
+        at += n
     return out.view(np.uint64).ravel()
 
 
@@ -84,6 +99,38 @@ def _starts(*keys: np.ndarray) -> np.ndarray:
     return new
 
 
+def _repeats(ids: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Which of the tuples, sorted by ``keys`` and id, have keys that a smaller id has too."""
+    new = np.flatnonzero(_starts(*keys))
+    return ids > np.repeat(ids[new], np.diff(np.append(new, len(ids))))
+
+
+def _shared(ids: np.ndarray, grams: np.ndarray, wholes: np.ndarray) -> np.ndarray:
+    """Which of the sorted tuples have a gram that stands in different blocks and documents."""
+    if not len(ids):
+        return np.zeros(0, bool)
+    new = np.flatnonzero(_starts(grams))
+    several = np.add.reduceat(_starts(grams, wholes), new, dtype=np.int64) > 1
+    return np.repeat(several & (np.minimum.reduceat(ids, new) < np.maximum.reduceat(ids, new)), np.diff(np.append(new, len(ids))))
+
+
+def _packed(ranges: np.ndarray, ids: np.ndarray, marks: np.ndarray, places: np.ndarray, *keys: tuple[np.ndarray, int]) -> list[tuple]:
+    """One row a range: its number, then the low bytes of all columns, by id and place.  Keys are given with their size."""
+    order = np.lexsort((places, ids, ranges))
+    ranges = ranges[order]
+    at = np.flatnonzero(_starts(ranges))
+    columns = [(v[order], size) for v, size in ((ids, 8), (marks, 2), (places, 4), *keys)]
+    return [(int(ranges[a]), *(_short(v[a:b], size) for v, size in columns)) for a, b in zip(at, np.append(at[1:], len(ranges)))]
+
+
+def _own_range(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A range below zero, for tuples that are settled already and only need to reach their documents.
+
+    It follows from the places themselves, as tasks that share a passage would meet in a range chosen by its hash.
+    """
+    return np.full(len(ids), -1 - int(mix(ids.astype(np.uint64) ^ (places.astype(np.uint64) << np.uint64(32))).sum(dtype=np.uint64) >> np.uint64(34)))
+
+
 def _by_document(ids: np.ndarray, marks: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
     """Id, mark and values of each document."""
     order = np.lexsort((marks, ids))
@@ -117,56 +164,52 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shift = np.uint64(64 - bits)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["range", "grams", "wholes", "ids", "marks", "numbers"]
         held: list[tuple] = []
 
         def ranges() -> pa.RecordBatch:
             ids, marks, numbers, grams, wholes = (np.concatenate(x) for x in zip(*held))
             held.clear()
-            # Of blocks that are alike in this task, the smallest document's goes to the sort; the others are settled.
             order = np.lexsort((ids, wholes, grams))
             ids, marks, numbers, grams, wholes = (x[order] for x in (ids, marks, numbers, grams, wholes))
-            new = np.flatnonzero(_starts(grams, wholes))
-            settled = ids > np.repeat(ids[new], np.diff(np.append(new, len(ids))))
-            rows = []
-            if settled.any():
-                n = np.flatnonzero(settled)
-                rows.append((-1 - int(wholes[n[0]] >> np.uint64(34)), b"", b"", ids[n].tobytes(), _short(marks[n], 2), _short(numbers[n], 4)))
-            left = np.flatnonzero(~settled)
-            at = np.flatnonzero(_starts(grams[left] >> shift))
-            for a, b in zip(at, np.append(at[1:], len(left))):
-                n = np.sort(left[a:b])
-                n = n[np.argsort(ids[n], kind="stable")]
-                rows.append((int(grams[n[0]] >> shift), _short(grams[n], 5), _short(wholes[n], 6), ids[n].tobytes(), _short(marks[n], 2), _short(numbers[n], 4)))
-            columns = list(zip(*rows))
-            return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names)
+            # Of blocks that are alike in this task, only the smallest document's is open.  If its gram is seen to be shared, that is settled too.
+            whole = _repeats(ids, grams, wholes)
+            partly = np.zeros(len(ids), bool)
+            partly[~whole] = _shared(ids[~whole], grams[~whole], wholes[~whole])
+            n = np.flatnonzero(whole | partly)
+            rows = _packed(_own_range(ids[n], numbers[n]), ids[n], marks[n], numbers[n], (grams[n], 0), (whole[n], 1))
+            # The other tasks still have to know of a shared gram: one of its blocks tells them.
+            shared = np.flatnonzero(partly)
+            notices = shared[_starts(grams[shared])]
+            numbers[notices] = _NOTICE
+            n = np.sort(np.concatenate([np.flatnonzero(~whole & ~partly), notices]))
+            rows += _packed((grams[n] >> shift).astype(np.int64), ids[n], marks[n], numbers[n], (grams[n], 5), (wholes[n], 6))
+            return _batch(rows, ["range", "ids", "marks", "numbers", "grams", "wholes"])
 
         for batch in batches:
             ids, marks = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
             for first, data, offsets in chunks(batch.column(2)):
                 text, number, _, _, grams, wholes = _blocks(data, offsets, width)
                 held.append((ids[first + text], marks[first + text], number, grams, wholes))
-                if sum(len(x[0]) for x in held) > 1 << 19:
+                if sum(len(x[0]) for x in held) > _HELD:
                     yield ranges()
         if sum(len(x[0]) for x in held):
             yield ranges()
 
     def sort(table: pa.Table) -> pa.Table:
-        column = lambda name: table.column(name).to_pylist()
-        ids, marks, numbers = np.frombuffer(b"".join(column("ids")), np.int64), _long(column("marks"), 2), _long(column("numbers"), 4)
+        ids, marks, numbers = (_long(table.column(c).to_pylist(), size) for c, size in (("ids", 8), ("marks", 2), ("numbers", 4)))
+        ids = ids.view(np.int64)
         if table.column("range")[0].as_py() < 0:
-            whole, partly = np.ones(len(ids), bool), np.zeros(len(ids), bool)
+            whole = _long(table.column("wholes").to_pylist(), 1) > 0
+            partly = ~whole
         else:
-            grams, wholes = _long(column("grams"), 5), _long(column("wholes"), 6)
+            grams, wholes = _long(table.column("grams").to_pylist(), 5), _long(table.column("wholes").to_pylist(), 6)
             order = np.lexsort((ids, wholes, grams))
             ids, marks, numbers, grams, wholes = (x[order] for x in (ids, marks, numbers, grams, wholes))
-            alike = _starts(grams, wholes)
-            new = np.flatnonzero(alike)
-            whole = ids > np.repeat(ids[new], np.diff(np.append(new, len(ids))))
+            notice = numbers == _NOTICE
             new = np.flatnonzero(_starts(grams))
-            sizes = np.diff(np.append(new, len(ids)))
-            shared = (np.add.reduceat(alike, new, dtype=np.int64) > 1) & (np.minimum.reduceat(ids, new) < np.maximum.reduceat(ids, new)) if len(ids) else alike
-            partly = ~whole & np.repeat(shared, sizes)
+            told = np.repeat(np.logical_or.reduceat(notice, new), np.diff(np.append(new, len(ids))))
+            whole = _repeats(ids, grams, wholes) & ~notice
+            partly = (told | _shared(ids, grams, wholes)) & ~whole & ~notice
         hit = whole | partly
         rows = [
             (i, m, n[w].astype(np.uint32).tobytes(), n[~w].astype(np.uint32).tobytes())
@@ -178,54 +221,65 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hits = checkpointed(
         texts.where("doc_id is not null")
         .select("doc_id", "mark", "text")
-        .mapInArrow(sample, "range int, grams binary, wholes binary, ids binary, marks binary, numbers binary")
+        .mapInArrow(sample, "range int, ids binary, marks binary, numbers binary, grams binary, wholes binary")
         .groupBy("range")
         .applyInArrow(sort, "doc_id bigint, mark int, whole binary, partly binary")
         .groupBy("doc_id", "mark")
         .agg(F.collect_list("whole").alias("whole"), F.collect_list("partly").alias("partly"))
     )
+    blocks = hits.agg(F.expr("sum(aggregate(partly, 0L, (n, x) -> n + octet_length(x)))") / 4).first()[0] or 0
+    string_shift = np.uint64(64 - max(1, int(np.ceil(np.log2(blocks * (width - min(_GRAM, width) + 2) / 2 / _STRINGS_PER_RANGE + 1)))))
     found = texts.join(hits, ["doc_id", "mark"], "left").select("doc_id", "mark", "text", "whole", "partly")
 
     def numbers_of(column: pa.Array, i: int) -> np.ndarray:
         return np.frombuffer(b"".join(column[i].as_py() or []), np.uint32)
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+
+        def ranges() -> pa.RecordBatch:
+            ids, marks, places, hashes = (np.concatenate(x) for x in zip(*held))
+            held.clear()
+            order = np.lexsort((ids, hashes))
+            ids, marks, places, hashes = (x[order] for x in (ids, marks, places, hashes))
+            gone = _repeats(ids, hashes)
+            rows = _packed(_own_range(ids[gone], places[gone]), ids[gone], marks[gone], places[gone], (hashes[gone], 0))
+            ids, marks, places, hashes = (x[~gone] for x in (ids, marks, places, hashes))
+            rows += _packed((hashes >> string_shift).astype(np.int64), ids, marks, places, (hashes, 7))
+            return _batch(rows, ["range", "ids", "marks", "places", "hashes"])
+
         for batch in batches:
+            ids, marks = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
             for first, data, offsets in chunks(batch.column(2)):
                 listed = [numbers_of(batch.column(4), first + i) for i in range(len(offsets) - 1)]
                 if not any(map(len, listed)):
                     continue
-                text, _, starts, ends, grams, _ = _blocks(data, offsets, width)
+                text, _, starts, ends, _, _ = _blocks(data, offsets, width)
                 begins = np.searchsorted(text, np.arange(len(listed)))
-                n = np.concatenate([np.sort(x) + begins[i] for i, x in enumerate(listed)]).astype(np.int64)
-                source = pa.array(first + text[n])
-                at = starts[n] + offsets[text[n]]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array((grams[n] >> shift).astype(np.int32)), batch.column(0).take(source), batch.column(1).take(source),
-                        pa.array(starts[n]), pa.array([data[a : a + e].tobytes() for a, e in zip(at, ends[n] - starts[n] + width)], pa.binary()),
-                    ],
-                    ["range", "doc_id", "mark", "start", "piece"],
-                )
+                n = np.concatenate([x + begins[i] for i, x in enumerate(listed)]).astype(np.int64)
+                sizes = ends[n] - starts[n] + 1
+                places = np.repeat(starts[n] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                text = np.repeat(text[n], sizes)
+                at = places + offsets[text]
+                held.append((ids[first + text], marks[first + text], places, slice_hash(prefix_hash(data), at, at + width)))
+                if sum(len(x[0]) for x in held) > _HELD:
+                    yield ranges()
+        if held:
+            yield ranges()
 
     def induce(table: pa.Table) -> pa.Table:
-        data, offsets = _joined(table.column("piece"))
-        ids, marks, starts = (table.column(c).to_numpy() for c in ("doc_id", "mark", "start"))
-        row = np.repeat(np.arange(len(ids)), np.diff(offsets))
-        strings = window_hash(prefix_hash(data), width)
-        inside = np.flatnonzero(row[: len(strings)] == row[width - 1 :])
-        strings, row = strings[inside], row[inside]
-        order = np.lexsort((ids[row], strings))
-        new = np.flatnonzero(_starts(strings[order]))
-        least = np.empty(len(order), np.int64)
-        least[order] = np.repeat(ids[row[order]][new], np.diff(np.append(new, len(order))))
-        gone = least < ids[row]
-        row, place = row[gone], (starts[row] + inside - offsets[row])[gone]
-        return _table([(i, m, p.astype(np.uint32).tobytes()) for i, m, p in _by_document(ids[row], marks[row], place)], ends_schema)
+        ids, marks, places = (_long(table.column(c).to_pylist(), size) for c, size in (("ids", 8), ("marks", 2), ("places", 4)))
+        ids = ids.view(np.int64)
+        if table.column("range")[0].as_py() >= 0:
+            hashes = _long(table.column("hashes").to_pylist(), 7)  # the range holds the rest
+            order = np.lexsort((ids, hashes))
+            gone = order[_repeats(ids[order], hashes[order])]
+            ids, marks, places = ids[gone], marks[gone], places[gone]
+        return _table([(i, m, p.astype(np.uint32).tobytes()) for i, m, p in _by_document(ids, marks, places)], ends_schema)
 
     ends_schema = pa.schema([("doc_id", pa.int64()), ("mark", pa.int32()), ("singly", pa.binary())])
     singly = (
-        found.mapInArrow(pieces, "range int, doc_id bigint, mark int, start bigint, piece binary")
+        found.mapInArrow(strings, "range int, ids binary, marks binary, places binary, hashes binary")
         .groupBy("range")
         .applyInArrow(induce, "doc_id bigint, mark int, singly binary")
         .groupBy("doc_id", "mark")
@@ -272,7 +326,7 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def _joined(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values, one after another, and their offsets."""
-    values = column.to_pylist()
-    return np.frombuffer(b"".join(values), np.uint8), np.concatenate([[0], np.cumsum([len(x) for x in values])]).astype(np.int64)
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    """Packed rows as Arrow columns."""
+    ranges, *columns = zip(*rows)
+    return pa.RecordBatch.from_arrays([pa.array(ranges, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], names)
