@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.llm.exact_dedup import mark_copies
+from topicflow.llm.language_id import fit_languages, identify_language
 from topicflow.llm.mixing import mix_sources, text_form
 from topicflow.llm.near_dedup import near_duplicates
 from topicflow.llm.packing import pack_documents
@@ -15,6 +16,7 @@ from topicflow.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample,
 from topicflow.llm.url_filter import judge_urls
 from topicflow.llm.vector_search import search_inner_products
 from topicflow.llm.warc import read_archives, write_archives
+from topicflow.llm.whitening import whiten
 from topicflow.session import new_run_dir, read_table
 
 #: Texts of this score or more count as toxic.
@@ -68,9 +70,9 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def held_out(doc_id: Column) -> Column:
-    """The third of all documents whose labels no model learns from, to measure models by."""
-    return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(3)) == 1
+def held_out(doc_id: Column, parts: int = 3, part: int = 1) -> Column:
+    """One of ``parts`` parts of all documents, whose labels no model learns from, to measure models by."""
+    return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(parts)) == part
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
@@ -122,3 +124,16 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     return search_inner_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by what three quarters of the table say about theirs."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    measured = held_out(F.col("doc_id"), parts=4, part=2)
+    found = identify_language(docs, fit_languages(docs, ~measured))
+    return found.select("doc_id", measured.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.certain")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the four largest principal components, with unit variance."""
+    return whiten(read_table(spark, tables_dir, "embeddings")).withColumn("deviation", F.col("deviation").cast("bigint"))
