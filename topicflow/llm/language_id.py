@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicflow.llm.tables import named
+from topicflow.session import checkpointed
 
 UNDETERMINED = "und"
 #: Bytes of a text that are compressed at once.
@@ -56,15 +57,20 @@ def fit_languages(
     by a hash, and from ``passage_length`` characters of each, at a place that
     the hash decides.  Rows without a language or without letters are left out.
     """
-    known = docs.where(learn_from).select(named(lang_col).alias("lang"), plain_words(named(text_col)).alias("words")).where(r"lang is not null and words rlike '\\p{L}'")
-    known = known.withColumn("hash", F.xxhash64("words"))
+    known = docs.where(learn_from).select(named(lang_col).alias("lang"), named(text_col).alias("text")).where(r"lang is not null and text rlike '\\p{L}'")
+    known = known.withColumn("hash", F.xxhash64("text"))
     # Equal texts count once, so that a text with very many copies can't fill a dictionary.
-    texts = known.groupBy("lang", "hash").agg(F.count(F.lit(1)).alias("n"))
-    frequency = {r["lang"]: r["n"] for r in texts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    chosen = texts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("rank") <= passages).select("lang", "hash")
+    texts = checkpointed(known.groupBy("lang", "hash").agg(F.count(F.lit(1)).alias("n")))
+    languages = checkpointed(texts.groupBy("lang").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts")))
+    # Hashes are spread evenly, so the lowest ones are among the first few thousandths of a frequent language.
+    low = F.shiftrightunsigned("hash", 1) < F.lit(4.0 * passages) / F.col("texts") * 2.0**63
+    order = Window.partitionBy("lang").orderBy("place", "hash")
+    chosen = texts.select("lang", "hash", F.shiftrightunsigned("hash", 1).alias("place")).join(F.broadcast(languages.select("lang", "texts")), "lang").where(low)
+    chosen = chosen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= passages).select("lang", "hash")
+    words = known.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "hash", plain_words(F.col("text")).alias("words"))
     start = 1 + F.pmod("hash", F.greatest(F.length("words") - passage_length, F.lit(0)) + 1)
-    taken = known.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min(F.substring("words", start.cast("int"), F.lit(passage_length))).alias("passage"))
-    found: dict[str, list[str]] = {lang: [] for lang in sorted(frequency, key=lambda lang: (-frequency[lang], lang))}
+    taken = words.groupBy("lang", "hash").agg(F.min(F.substring("words", start.cast("int"), F.lit(passage_length))).alias("passage"))
+    found: dict[str, list[str]] = {r["lang"]: [] for r in languages.orderBy(F.desc("n"), "lang").collect()}
     for r in taken.orderBy("lang", "hash").toLocalIterator():
         found[r["lang"]].append(r["passage"])
     return LanguageModel({lang: " ".join(texts).encode() for lang, texts in found.items()})
@@ -102,5 +108,5 @@ def identify_language(docs: DataFrame, model: LanguageModel, least_margin: float
         for batch in texts:
             yield pd.DataFrame([judge(t) for t in batch], columns=["lang", "score", "certain"])
 
-    words = plain_words(named(text_col).cast("string"))
-    return docs.withColumn(out_col, guess(F.when(words.rlike(r"\p{L}"), words)))
+    text = named(text_col).cast("string")
+    return docs.withColumn(out_col, guess(F.when(text.rlike(r"\p{L}"), plain_words(text))))
