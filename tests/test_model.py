@@ -19,10 +19,10 @@ def planted_lines(spark, docs_per_group=12, words=10):
     return spark.createDataFrame([("planted.txt", i + 1, s) for i, s in enumerate(lines)], "file string, line_no bigint, line string")
 
 
-def test_planted_topics_recovered(spark):
+def test_planted_topics_recovered(spark, scratch_dir):
     lines = planted_lines(spark)
-    fitted = train_topic_model(lines, k=2, max_iter=30, seed=7)
-    m = lda.topic_matrix(spark, fitted.model)
+    fitted = train_topic_model(lines, f"{scratch_dir}/model", k=2, max_iter=30, seed=7)
+    m = fitted.matrix(spark)
     rows = m.collect()
     assert len(rows) == 20 * 2 and all(r.weight > 0 for r in rows)
     from topicflow.operators.scoring import top_topic_terms
@@ -34,10 +34,13 @@ def test_planted_topics_recovered(spark):
     assert {next(iter(v)) for v in top.values()} == {True, False}
 
 
-def test_matrix_rows_sum_to_counts(spark, sf001):
-    fitted = train_topic_model(spark.read.parquet(f"{sf001}/docword_lines.parquet"), k=10, max_iter=5, seed=1)
-    m = lda.topic_matrix(spark, fitted.model).collect()
+def test_matrix_rows_sum_to_counts(spark, sf001, scratch_dir):
+    fitted = train_topic_model(spark.read.parquet(f"{sf001}/docword_lines.parquet"), f"{scratch_dir}/model", k=10, max_iter=5, seed=1)
+    m = fitted.matrix(spark).collect()
     v = fitted.vocab_size
+    # The saved files list terms under ids of their own; each must get the weights that the model in memory has for it.
+    in_memory = fitted.model.topicsMatrix().toArray()
+    assert all(r.weight == in_memory[r.term_id, r.topic] for r in m)
     assert len(m) == v * 10 and all(r.weight >= 0 for r in m)
     totals = defaultdict(float)
     for r in m:

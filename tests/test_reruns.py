@@ -6,11 +6,12 @@ import time
 
 from pyspark.sql import functions as F
 
-from topicflow.plans import daily
+from topicflow.functions.keywords import is_whole_word_keyword
+from topicflow.plans import daily, selection
 from topicflow.plans.articles import build_article_table
 from topicflow.plans.inputs import NewsTables
 from topicflow.sources.docword import docword_triples
-from topicflow.streaming.ingest import article_table, run_ingest
+from topicflow.streaming.ingest import article_table, run_ingest, streamed_daily_topics
 
 ARTICLE = "<nitf><body><body.content><block><p>{}</p></block></body.content></body></nitf>"
 
@@ -60,3 +61,23 @@ def test_a_rerun_follows_its_inputs(spark, data_dir, scratch_dir):
     after = rows(daily.run_daily_sector_topics(changed, scratch_dir, resume=False))
     assert after == [r for r in before if not r[0].startswith(day.strftime("%Y/%m/%d"))] and len(after) < len(before)
     assert daily.late_arrival_rescore(t, scratch_dir, "2030-01-01 00:00:00").count() == 0
+
+
+def test_files_without_a_valid_day_are_in_no_year(spark, odd, scratch_dir):
+    paths = ["2007/03/01/a.xml", "2007/02/30/b.xml", "2007/inbox/c.xml"]
+    name = next(k for k in NewsTables(spark, odd).keywords("technology") if is_whole_word_keyword(k))
+    rows = archive(spark, [(p, name) for p in paths])
+
+    class Tables(NewsTables):
+        def archive(self):
+            return rows
+
+    tables = Tables(spark, odd)
+    batch = [daily.daily_sector_topics(tables), daily.multi_sector_daily_topics(tables), selection.sector_selection(tables)]
+    batch.append(daily.article_table_sector_topics(tables, build_article_table(rows, f"{scratch_dir}/table")))
+    batch.append(daily.run_daily_sector_topics(tables, f"{scratch_dir}/store"))
+    rows.write.parquet(f"{scratch_dir}/landing")
+    run_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/stream", tables=tables)
+    batch.append(streamed_daily_topics(spark, f"{scratch_dir}/stream"))
+    for result in batch:
+        assert {r["file_path"] for r in result.select("file_path").collect()} == {paths[0]}

@@ -39,6 +39,11 @@ def lowered_letters(text: Column | str) -> Column:
     return F.lower(letters_only(text))
 
 
+def words_of(text: Column | str) -> Column:
+    """Words of a text or name: letters only, lower case, split on spaces; NULL has none."""
+    return F.filter(F.split(lowered_letters(text), " ", -1), lambda w: w != "")
+
+
 def mentions_keyword(text: Column | str, keywords: Iterable[str]) -> Column:
     """Some token of the lower-cased letters-only text equals a keyword.
 

@@ -82,9 +82,13 @@ def scores_rows(per_doc: DataFrame, keys: list[str], topics: list[int]) -> DataF
     return _explode_topics(known, keys, [], topics, F.col("scores"), "score")
 
 
+def total_of(scores: Column) -> Column:
+    return F.aggregate(scores, F.lit(0.0), lambda acc, s: acc + s)
+
+
 def shares_of(scores: Column) -> Column:
     """Each score over the sum of the array; NULL shares when the sum is 0."""
-    total = F.aggregate(scores, F.lit(0.0), lambda acc, s: acc + s)
+    total = total_of(scores)
     return F.transform(scores, lambda s: F.try_divide(s, total))
 
 
@@ -128,14 +132,15 @@ def topic_mix(
     extra: list[str] = (),
     shifted: bool = False,
 ) -> DataFrame:
-    """k rows per article of ``occurrences`` with its topic share.
+    """k rows per article of ``occurrences`` with its topic share, and its ``total_score`` over all topics.
 
     With ``shifted``, each term id ``w`` meets matrix row ``w + 1``, as older
     results did; an article with a known term lacking that row gets NULL
     shares for every topic.
     """
     per_doc, topics = article_scores(occurrences, vocab_ids, topic_weights, keys, extra, 1 if shifted else 0)
-    return share_rows(per_doc, keys, topics, extra, null_when_missing=shifted)
+    totalled = per_doc.withColumn("total_score", total_of(F.col("scores")))
+    return share_rows(totalled, keys, topics, [*extra, "total_score"], null_when_missing=shifted)
 
 
 def count_scores(counts: DataFrame, topic_weights: DataFrame, keys: list[str]) -> tuple[DataFrame, list[int]]:

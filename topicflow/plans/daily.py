@@ -39,13 +39,11 @@ from topicflow.plans.store import (
 from topicflow.sources.archive import (
     article_texts,
     compact_parsed,
-    current_files,
     parse_files,
     path_date,
     quarantine,
     texts_of_files,
     texts_of_parsed,
-    year_prefix,
 )
 from topicflow.session import checkpointed
 from topicflow.sources.vocabulary import vocabulary_ids
@@ -59,6 +57,7 @@ MIX_SCHEMA = T.StructType(
         T.StructField("ordinal", T.IntegerType()),
         T.StructField("topic", T.IntegerType()),
         T.StructField("topic_share", T.DoubleType()),
+        T.StructField("total_score", T.DoubleType()),
         T.StructField("run_date", T.DateType()),
         T.StructField("pub_date", T.DateType()),
     ]
@@ -80,7 +79,7 @@ def topic_mix_of_texts(
     extra: list[str] = ("pub_date",),
     shifted: bool = False,
 ) -> DataFrame:
-    """k rows per article of ``texts``: standard-term counts times the matrix, normalized.
+    """k rows per article of ``texts``: standard-term counts times the matrix, as ``topic_share`` and ``total_score``.
 
     ``extra`` columns of ``texts`` (constant per article) are carried along.
     """
@@ -101,11 +100,13 @@ def daily_sector_topics(
     archive: DataFrame | None = None,
     files: DataFrame | None = None,
     parsed: DataFrame | None = None,
+    totals: bool = False,
 ) -> DataFrame:
     """``pub_date, file_path, ordinal, topic, topic_share`` for the sector's articles of a year.
 
     ``archive`` replaces the table's delivery rows; ``files`` passes current
     files that are already deduplicated, ``parsed`` such files already parsed.
+    With ``totals`` each row also has its article's ``total_score``.
     """
     if parsed is not None:
         texts = texts_of_parsed(parsed, text)
@@ -122,7 +123,7 @@ def daily_sector_topics(
         max_n,
         shifted=shifted,
     )
-    return mix.select(*MIX_COLUMNS)
+    return mix.select(*MIX_COLUMNS, *(["total_score"] if totals else []))
 
 
 def multi_sector_daily_topics(
@@ -152,17 +153,15 @@ def multi_sector_daily_topics(
 def article_table_texts(article_table: DataFrame, year: int | None = DEFAULT_YEAR, text: str = "first_paragraph") -> DataFrame:
     """Articles of the maintained article table with one of its stored texts as ``text``.
 
-    The table is partitioned by publication day, so the year's bounds (plus
-    the NULL-day folder) prune whole day folders at the scan; the path prefix
-    then keeps exactly the deliveries the archive readers count for the year.
+    The table is partitioned by publication day, so the year's bounds prune
+    whole day folders at the scan.
     """
     if text not in ("first_paragraph", "full_text"):
         raise ValueError(f"unknown text {text!r}; expected first_paragraph or full_text")
     texts = article_table.select("file_path", "ordinal", "pub_date", "arrived_at", F.col(text).alias("text"))
     if year is None:
         return texts
-    in_days = F.col("pub_date").between(date(year, 1, 1), date(year, 12, 31)) | F.col("pub_date").isNull()
-    return texts.where(in_days).where(F.col("file_path").startswith(year_prefix(year)))
+    return texts.where(F.col("pub_date").between(date(year, 1, 1), date(year, 12, 31)))
 
 
 def article_table_sector_topics(
@@ -262,7 +261,7 @@ def run_daily_sector_topics(
     # Finished days leave before anything is parsed; what remains is parsed
     # once for the quarantine, the day set and the scoring.
     done = checkpointed(finished_days(read_day_log(spark, f"{store}/day_log"), settings))
-    files = current_files(tables.archive(), year)
+    files = tables.current_files(year)
     if resume:  # finished days are calendar dates, bounded by the calendar
         files = files.join(F.broadcast(done), "pub_date", "left_anti")
     parsed = compact_parsed(parse_files(files)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -272,7 +271,7 @@ def run_daily_sector_topics(
         if days.isEmpty() and not done.isEmpty():
             return stored_daily_topics(tables, store, run_date)
         replace_days(quarantine(parsed, "pub_date"), days.select("pub_date"), f"{store}/quarantine", ["pub_date"], "file_path")
-        mix = daily_sector_topics(tables, year, sector, text, max_n, topic_weights=matrix, parsed=parsed)
+        mix = daily_sector_topics(tables, year, sector, text, max_n, topic_weights=matrix, parsed=parsed, totals=True)
         rows = mix.withColumn("run_date", F.lit(run_date).cast("date")).select(*[f.name for f in MIX_SCHEMA.fields])
         replace_days(rows, days, f"{store}/daily_topics", ["run_date", "pub_date"], "file_path")
         append_day_log(days, f"{store}/day_log", settings)
@@ -287,12 +286,12 @@ def _fingerprint(table: DataFrame) -> str:
     return format(int(total or 0) % 2**64, "x")
 
 
-def stored_daily_topics(tables: NewsTables, store: str, run_date: str | None = None) -> DataFrame:
-    """Rows stored under ``<store>/daily_topics``, optionally for one run date."""
+def stored_daily_topics(tables: NewsTables, store: str, run_date: str | None = None, totals: bool = False) -> DataFrame:
+    """Rows stored under ``<store>/daily_topics``, optionally for one run date and with ``total_score``."""
     rows = read_days(tables.spark, f"{store}/daily_topics", MIX_SCHEMA, "file_path")
     if run_date is not None:
         rows = rows.where(F.col("run_date") == F.lit(run_date).cast("date"))
-    return rows.select("run_date", *MIX_COLUMNS)
+    return rows.select("run_date", *MIX_COLUMNS, *(["total_score"] if totals else []))
 
 
 def late_arrival_rescore(
@@ -324,7 +323,7 @@ def late_arrival_rescore(
         .join(F.broadcast(affected.withColumnRenamed("pub_date", "_day")), "_day", "left_semi")
         .drop("_day")
     )
-    mix = daily_sector_topics(tables, year, sector, archive=days_only)
+    mix = daily_sector_topics(tables, year, sector, archive=days_only, totals=True)
     run = F.lit(run_date).cast("date")
     days = affected.where(F.year("pub_date") == year).withColumn("run_date", run)
     rows = mix.withColumn("run_date", run).select(*[f.name for f in MIX_SCHEMA.fields])

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.session import bounded_values, read_table
-from topicflow.sources.archive import ARCHIVE_COLUMNS
+from topicflow.sources.archive import ARCHIVE_COLUMNS, current_files, path_date
+from topicflow.sources.files import read_archive_folder, read_vocabulary
 
 # Parameter lists folded into plans as literals; far above any real list.
 MAX_STOPWORDS = 50_000
@@ -28,9 +29,16 @@ class NewsTables:
     def archive(self) -> DataFrame:
         return self._read("archive_files").select(*ARCHIVE_COLUMNS)
 
+    def current_files(self, year: int) -> DataFrame:
+        """The latest delivery of each file whose folders name a day of ``year``."""
+        return current_files(self.archive(), year)
+
     def docword_lines(self) -> DataFrame:
         return self._read("docword_lines").select("file", "line_no", "line")
 
+    def heldout_lines(self) -> DataFrame:
+        return self._read("heldout_lines").select("file", "line_no", "line")
+
     def vocab_lines(self) -> DataFrame:
         return self._read("vocab_lines").select("pos", "term")
 
@@ -61,3 +69,23 @@ class NewsTables:
             if p["sector"] is not None and p["keyword"] is not None:
                 out.setdefault(p["sector"], []).append(p["keyword"])
         return {s: sorted(ks) for s, ks in sorted(out.items())}
+
+
+@dataclass(frozen=True)
+class NewsFiles(NewsTables):
+    """The same inputs with the archive as XML files in day folders and the vocabulary as a text file.
+
+    A folder holds each file once, so nothing has to be compared or shuffled to
+    find the current ones.
+    """
+
+    archive_dir: str
+    vocab_path: str
+
+    def current_files(self, year: int) -> DataFrame:
+        files = read_archive_folder(self.spark, self.archive_dir, year)
+        dated = files.select("file_path", path_date("file_path").alias("pub_date"), "arrived_at", "xml")
+        return dated.where(F.col("pub_date").isNotNull())
+
+    def vocab_lines(self) -> DataFrame:
+        return read_vocabulary(self.spark, self.vocab_path)

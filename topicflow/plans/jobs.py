@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from topicflow.functions import text as tx
 from topicflow.operators import vocabulary as vo
-from topicflow.operators import model as lda
 from topicflow.operators.analyze import term_occurrences, with_stopfree_tokens, with_terms, with_word_tokens
 from topicflow.operators.ordinals import assign_dense_ids
 from topicflow.operators.scoring import (
@@ -23,17 +22,18 @@ from topicflow.operators.scoring import (
     share_rows,
     top_topic_terms as top_terms_of,
 )
-from topicflow.plans import daily, selection
+from topicflow.plans import companies, daily, selection, training, trends
 from topicflow.plans.articles import build_article_table, upsert_archive
 from topicflow.plans.inputs import NewsTables
 from topicflow.plans.report import (
     fit_summary,
     load_or_retrain_matrix,
+    reloaded_matrix,
     score_docword_files,
     topic_report as report_of,
     train_topic_model,
 )
-from topicflow.session import new_run_dir
+from topicflow.session import checkpointed, new_run_dir
 from topicflow.sources import docword as dw
 from topicflow.sources.archive import (
     articles,
@@ -472,24 +472,22 @@ def corpus_bag_preview(spark: SparkSession, tables_dir: str, n: int = 2) -> Data
 def lda_fit(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """Fit ten topics by EM to the docword documents; the model is saved."""
     t = _tables(spark, tables_dir)
-    fitted = train_topic_model(t.docword_lines(), seed=seed, model_path=f"{new_run_dir(spark, 'lda')}/model")
+    fitted = train_topic_model(t.docword_lines(), f"{new_run_dir(spark, 'lda')}/model", seed=seed)
     return fit_summary(spark, fitted)
 
 
 def topic_matrix(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """The fitted model's expected count of every term in every topic."""
     t = _tables(spark, tables_dir)
-    fitted = train_topic_model(t.docword_lines(), seed=seed)
-    return lda.topic_matrix(spark, fitted.model)
+    return train_topic_model(t.docword_lines(), f"{new_run_dir(spark, 'topic_matrix')}/model", seed=seed).matrix(spark)
 
 
 def lda_model_io(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
-    """A fitted model saved to a folder and loaded back, weights side by side."""
-    t = _tables(spark, tables_dir)
-    path = f"{new_run_dir(spark, 'lda_model_io')}/model"
-    fitted = train_topic_model(t.docword_lines(), seed=seed, model_path=path)
-    before = lda.topic_matrix(spark, fitted.model).withColumnRenamed("weight", "weight_before")
-    after = lda.topic_matrix(spark, lda.load_model(path)).withColumnRenamed("weight", "weight_after")
+    """A fitted model saved to a folder and loaded back: the weights that each of the two writes, side by side."""
+    run = new_run_dir(spark, "lda_model_io")
+    fitted = train_topic_model(_tables(spark, tables_dir).docword_lines(), f"{run}/model", seed=seed)
+    before = fitted.matrix(spark).withColumnRenamed("weight", "weight_before")
+    after = reloaded_matrix(spark, fitted, f"{run}/reloaded").withColumnRenamed("weight", "weight_after")
     return before.join(after, ["term_id", "topic"])
 
 
@@ -505,6 +503,84 @@ def topic_matrix_io(spark: SparkSession, tables_dir: str, retrain: bool = False)
     return load_or_retrain_matrix(t, new_run_dir(spark, "topic_matrix_io"), retrain)
 
 
+def heldout_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New triples files, most without header lines, scored by a model of the training corpus."""
+    t = _tables(spark, tables_dir)
+    return training.score_heldout_files(t.docword_lines(), t.heldout_lines(), new_run_dir(spark, "heldout_topics"))
+
+
+def topic_count_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out perplexity with 5, 10 and 20 topics, to choose a number before a long training run."""
+    return training.compare_topic_counts(_tables(spark, tables_dir).docword_lines(), new_run_dir(spark, "topic_count_choice"))
+
+
+def retrained_topic_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A retrained matrix whose topics keep the numbers of the stored one, so that daily series go on."""
+    t = _tables(spark, tables_dir)
+    return training.retrain_aligned(t.docword_lines(), t.topic_weights(), new_run_dir(spark, "retrained_topic_alignment"))
+
+
+def archive_docword_export(spark: SparkSession, tables_dir: str, min_df: int = 5) -> DataFrame:
+    """The archive as bag-of-words and vocabulary files, to train a model on its own terms; triples read back."""
+    t = _tables(spark, tables_dir)
+    analyzed = with_terms(_texts(t).select("pub_date", *KEYS, "text"), "standard", t.stopwords()).drop("text")
+    return training.export_archive_corpus(analyzed, new_run_dir(spark, "archive_docword_export"), min_df)
+
+
+# ---- trends and companies ------------------------------------------------
+
+
+def trending_terms(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """Per day, the terms in unusually many articles compared with the four weeks before."""
+    t = _tables(spark, tables_dir)
+    return trends.trending_terms(with_terms(_texts(t).select("pub_date", *KEYS, "text"), "standard", t.stopwords()), n)
+
+
+def sector_topic_series(spark: SparkSession, tables_dir: str, year: int = 2007) -> DataFrame:
+    """Each sector's average topic mix for every day of the year, with a 7-day mean."""
+    t = _tables(spark, tables_dir)
+    return trends.sector_topic_series(daily.multi_sector_daily_topics(t, year), t.sector_keywords(), t.topic_weights(), year)
+
+
+def monthly_topic_wording(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, the terms that each stored topic takes up in the archive."""
+    t = _tables(spark, tables_dir)
+    texts = _texts(t).select("pub_date", *KEYS, "text")
+    counts = vo.term_counts(with_terms(texts, "standard", t.stopwords()), vocabulary_ids(t.vocab_lines()), ["pub_date", *KEYS])
+    return trends.monthly_topic_wording(counts, t.topic_weights(), t.vocab_lines())
+
+
+def missing_phrases(spark: SparkSession, tables_dir: str, min_df: int = 5) -> DataFrame:
+    """Phrases frequent in the archive that the vocabulary file lacks."""
+    return trends.missing_phrases(ngram_range(spark, tables_dir), _tables(spark, tables_dir).vocab_lines(), min_df)
+
+
+def topic_coherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each stored topic's top terms belong together in the archive's full texts."""
+    t = _tables(spark, tables_dir)
+    texts = checkpointed(_texts(t, "full_text").select(*KEYS, "text"))
+    held = vo.term_counts(with_terms(texts, "standard", t.stopwords()), vocabulary_ids(t.vocab_lines())).drop("n")
+    return trends.topic_coherence(held, texts.agg(F.count(F.lit(1))), t.topic_weights())
+
+
+def company_topic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each listed company, the articles that mention it and the topics that stand out in them."""
+    t = _tables(spark, tables_dir)
+    return companies.company_topic_profile(t, _texts(t))
+
+
+def company_co_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed companies that articles name together more often than chance."""
+    t = _tables(spark, tables_dir)
+    return companies.company_co_mentions(_texts(t, "full_text"), t.sector_keywords())
+
+
+def missed_sector_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles that read like a sector's news though they name none of its companies."""
+    t = _tables(spark, tables_dir)
+    return companies.missed_sector_articles(t, _texts(t))
+
+
 # Reference SQL (DuckDB) for ``docword_topics``: the stored matrix applied to
 # every document with a valid triple, k rows each.
 DOCWORD_TOPIC_MIX_SQL = f"""

@@ -23,12 +23,18 @@ from topicflow.sources.docword import count_vectors, docword_bad_lines, docword_
 
 @dataclass
 class FittedModel:
+    """A fitted model, saved at ``path``."""
+
     model: DistributedLDAModel
+    path: str
     k: int
     vocab_size: int
     n_docs: int
     iterations: int
 
+    def matrix(self, spark: SparkSession) -> DataFrame:
+        return lda.topic_matrix(spark, self.path, self.vocab_size)
+
 
 def training_vocab_size(lines: DataFrame) -> int:
     """V from header line 2; all files must agree, since one model spans them."""
@@ -65,19 +71,25 @@ def score_docword_files(lines: DataFrame, topic_weights: DataFrame, out: str, ha
 
 
 def train_topic_model(
-    lines: DataFrame,
-    k: int = lda.DEFAULT_K,
-    max_iter: int = lda.DEFAULT_ITERATIONS,
-    seed: int = 0,
-    model_path: str | None = None,
+    lines: DataFrame, model_path: str, k: int = lda.DEFAULT_K, max_iter: int = lda.DEFAULT_ITERATIONS, seed: int = 0
 ) -> FittedModel:
-    """Fit k topics by EM to every document of the docword files; optionally save it."""
-    v = training_vocab_size(lines)
-    corpus = lda.training_corpus(count_vectors(lines), v)
-    model = lda.fit_lda(corpus, k=k, max_iter=max_iter, seed=seed)
-    if model_path is not None:
-        lda.save_model(model, model_path)
-    return FittedModel(model, k, v, corpus.count(), max_iter)
+    """Fit k topics by EM to every document of the docword files and save the model."""
+    return train_on_vectors(count_vectors(lines), training_vocab_size(lines), model_path, k, max_iter, seed)
+
+
+def train_on_vectors(
+    vectors: DataFrame, vocab_size: int, model_path: str, k: int = lda.DEFAULT_K, max_iter: int = lda.DEFAULT_ITERATIONS, seed: int = 0
+) -> FittedModel:
+    """Fit k topics by EM to count vectors (``file, doc_id, size, indices, values``) and save the model."""
+    model, n_docs = lda.fit_lda(lda.training_corpus(vectors, vocab_size), k=k, max_iter=max_iter, seed=seed)
+    lda.save_model(model, model_path)
+    return FittedModel(model, model_path, k, vocab_size, n_docs, max_iter)
+
+
+def reloaded_matrix(spark: SparkSession, fitted: FittedModel, copy: str) -> DataFrame:
+    """The matrix of the model loaded back from where it was saved, as that model writes it to ``copy``."""
+    lda.save_model(lda.load_model(fitted.path), copy)
+    return lda.topic_matrix(spark, copy, fitted.vocab_size)
 
 
 def fit_summary(spark: SparkSession, fitted: FittedModel) -> DataFrame:
@@ -89,8 +101,8 @@ def fit_summary(spark: SparkSession, fitted: FittedModel) -> DataFrame:
 
 def topic_report(tables: NewsTables, store: str, k: int = 10, max_iter: int = 100, n: int = 10, seed: int = 0) -> DataFrame:
     """Fit topics, then label each topic's ``n`` heaviest terms; written as a table."""
-    fitted = train_topic_model(tables.docword_lines(), k, max_iter, seed, model_path=f"{store}/model")
-    matrix = lda.topic_matrix(tables.spark, fitted.model)
+    fitted = train_topic_model(tables.docword_lines(), f"{store}/model", k, max_iter, seed)
+    matrix = fitted.matrix(tables.spark)
     report = label_topic_terms(top_topic_terms(matrix, n), tables.vocab_lines())
     report.write.mode("overwrite").parquet(f"{store}/topic_report")
     return tables.spark.read.parquet(f"{store}/topic_report")
@@ -103,8 +115,7 @@ def load_or_retrain_matrix(tables: NewsTables, store: str, retrain: bool = False
     ``(term_id 0..V-1, topic)`` once, with a positive weight (or 0, if retrained).
     """
     if retrain:
-        fitted = train_topic_model(tables.docword_lines(), seed=seed, model_path=f"{store}/model")
-        matrix = lda.topic_matrix(tables.spark, fitted.model)
+        matrix = train_topic_model(tables.docword_lines(), f"{store}/model", seed=seed).matrix(tables.spark)
     else:
         matrix = tables.topic_weights()
     v = tables.vocab_lines().count()

@@ -77,7 +77,7 @@ def in_year(archive: DataFrame, year: int | None) -> DataFrame:
 
 
 def current_files(archive: DataFrame, year: int | None = None) -> DataFrame:
-    """One row per path: the delivery with the latest ``arrived_at``.
+    """One row per path: the delivery with the latest ``arrived_at``, of one year's days if ``year`` is given.
 
     Replays are identical rows, so ties carry the same content.  The partial
     aggregate collapses replays before the shuffle on ``file_path``, and the
@@ -92,7 +92,8 @@ def current_files(archive: DataFrame, year: int | None = None) -> DataFrame:
             F.max_by("xml", "arrived_at").alias("xml"),
         )
     )
-    return latest.select("file_path", path_date("file_path").alias("pub_date"), "arrived_at", "xml")
+    dated = latest.select("file_path", path_date("file_path").alias("pub_date"), "arrived_at", "xml")
+    return dated if year is None else dated.where(F.year("pub_date") == year)
 
 
 def dated_files(archive: DataFrame, year: int = 2007) -> DataFrame:

@@ -82,7 +82,7 @@ def apply_deliveries(
             parsed.unpersist()
     else:
         in_year = files.where(F.year("pub_date") == year)
-        mix = daily.daily_sector_topics(tables, year, sector, files=in_year)
+        mix = daily.daily_sector_topics(tables, year, sector, files=in_year, totals=True)
         rows = mix.select(*[f.name for f in RESULT_SCHEMA.fields if f.name != "run_date"])
         replace_days(rows, days, f"{store}/daily_topics", ["pub_date"], "file_path")
 
