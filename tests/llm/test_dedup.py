@@ -87,7 +87,7 @@ def test_removed_passages_match_all_strings_compared(spark, texts):
 def test_a_common_phrase_is_not_gathered_in_one_group(spark, monkeypatch):
     # Invented texts that have nothing in common but one phrase, too short to be removed.
     texts = [f"{prose(1000 + i, 12)} the same phrase in every single text {prose(5000 + i, 12)}" for i in range(400)]
-    docs = frame(spark, list(enumerate(texts))).repartition(8).localCheckpoint()
+    docs = frame(spark, list(enumerate(texts))).repartition(8).checkpoint()
     shares, apply = [], GroupedData.applyInArrow
 
     def measured(grouped, func, schema):

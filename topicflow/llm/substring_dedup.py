@@ -1,9 +1,9 @@
 """Removing passages that repeat across documents.
 
-A suffix array of the whole corpus, sorted by induction from its sampled
-suffixes, would show every repeated passage as a run of neighbours with a long
-common prefix.  Full suffix tuples take over ten times the text's own size, so
-the induction is kept and the tuples are thinned out:
+A suffix array of the whole corpus would show every repeated passage as a run
+of neighbours with a long common prefix, but its tuples take over ten times
+the text's own size.  Here a sample of strings stands for all of them, and
+hashes stand for their bytes:
 
 1. *Sample.*  All strings of ``width`` bytes whose smallest gram is the same,
    side by side in the text, make one block.  Every repeated string has the
@@ -20,7 +20,8 @@ Each task first settles what its own texts show.  Of a gram or string that is
 common everywhere it passes on one tuple, so no range has to hold all places
 of a common phrase.
 
-The result is the same as if all strings of the corpus had been sorted.
+The result is the same as if all strings of the corpus had been compared, as
+long as no two different ones have the same 64-bit hash.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +38,14 @@ from topicflow.llm.hashing import chunks, mix, prefix_hash, slice_hash, window_h
 from topicflow.llm.tables import named
 from topicflow.session import checkpointed
 
-#: Bytes of text whose tuples one sort range takes: some 400,000 blocks.
-_TEXT_PER_RANGE = 6 << 20
+#: Bytes of text whose tuples one sort range takes: some 200,000 blocks.
+_TEXT_PER_RANGE = 3 << 20
 #: Strings that one range of the induction takes, about.
 _STRINGS_PER_RANGE = 1 << 17
 #: Tuples that a task gathers before it settles and passes them on.
 _HELD = 1 << 19
+#: Bytes of text that are looked at together; each takes some hundred bytes of working memory.
+_TOGETHER = 1 << 18
 _GRAM = 20
 #: Stands for a block's number in tuples that only tell that their gram is shared.
 _NOTICE = (1 << 32) - 1
@@ -156,9 +160,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     count as smaller than each other.  An empty table gives an empty result;
     other columns are not read.
     """
-    texts = docs.select(named(id_col).cast("bigint").alias("doc_id"), F.coalesce(named(text_col), F.lit("")).alias("text")).withColumn(
-        "mark", F.xxhash64("text").bitwiseAND(65535).cast("int")  # tells rows apart that repeat an id
-    )
+    texts = docs.select(named(id_col).cast("bigint").alias("doc_id"), F.coalesce(named(text_col), F.lit("")).alias("text"))
+    # Rows that repeat an id are told apart by a mark.  Mostly there are none, and no tuple has to carry one.
+    repeated = not texts.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
+    texts = texts.withColumn("mark", F.xxhash64("text").bitwiseAND(65535).cast("int") if repeated else F.lit(0))
     size = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     bits = max(1, int(np.ceil(np.log2(size / _TEXT_PER_RANGE + 1))))
     shift = np.uint64(64 - bits)
@@ -182,12 +187,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             notices = shared[_starts(grams[shared])]
             numbers[notices] = _NOTICE
             n = np.sort(np.concatenate([np.flatnonzero(~whole & ~partly), notices]))
-            rows += _packed((grams[n] >> shift).astype(np.int64), ids[n], marks[n], numbers[n], (grams[n], 5), (wholes[n], 6))
+            rows += _packed((grams[n] >> shift).astype(np.int64), ids[n], marks[n], numbers[n], (grams[n], 4), (wholes[n], 6))
             return _batch(rows, ["range", "ids", "marks", "numbers", "grams", "wholes"])
 
         for batch in batches:
             ids, marks = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
-            for first, data, offsets in chunks(batch.column(2)):
+            for first, data, offsets in chunks(batch.column(2), _TOGETHER):
                 text, number, _, _, grams, wholes = _blocks(data, offsets, width)
                 held.append((ids[first + text], marks[first + text], number, grams, wholes))
                 if sum(len(x[0]) for x in held) > _HELD:
@@ -202,7 +207,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             whole = _long(table.column("wholes").to_pylist(), 1) > 0
             partly = ~whole
         else:
-            grams, wholes = _long(table.column("grams").to_pylist(), 5), _long(table.column("wholes").to_pylist(), 6)
+            grams, wholes = _long(table.column("grams").to_pylist(), 4), _long(table.column("wholes").to_pylist(), 6)
             order = np.lexsort((ids, wholes, grams))
             ids, marks, numbers, grams, wholes = (x[order] for x in (ids, marks, numbers, grams, wholes))
             notice = numbers == _NOTICE
@@ -229,7 +234,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     blocks = hits.agg(F.expr("sum(aggregate(partly, 0L, (n, x) -> n + octet_length(x)))") / 4).first()[0] or 0
     string_shift = np.uint64(64 - max(1, int(np.ceil(np.log2(blocks * (width - min(_GRAM, width) + 2) / 2 / _STRINGS_PER_RANGE + 1)))))
-    found = texts.join(hits, ["doc_id", "mark"], "left").select("doc_id", "mark", "text", "whole", "partly")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            packed = [zstandard.compress(x.encode()) for x in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(packed, pa.binary())], ["doc_id", "mark", "packed"])
+
+    def unpacked(column: pa.Array) -> pa.Array:
+        return pa.array([zstandard.decompress(x) if x else b"" for x in column.to_pylist()], pa.large_binary())
+
+    # Texts meet their hits through a shuffle, as the largest thing that this writes; packed, they take half the room.
+    found = texts.select("doc_id", "mark", "text").mapInArrow(pack, "doc_id bigint, mark int, packed binary")
+    found = found.join(hits, ["doc_id", "mark"], "left").select("doc_id", "mark", "packed", "whole", "partly")
 
     def numbers_of(column: pa.Array, i: int) -> np.ndarray:
         return np.frombuffer(b"".join(column[i].as_py() or []), np.uint32)
@@ -248,9 +264,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             rows += _packed((hashes >> string_shift).astype(np.int64), ids, marks, places, (hashes, 7))
             return _batch(rows, ["range", "ids", "marks", "places", "hashes"])
 
-        for batch in batches:
+        for batch in _parts(batches):
             ids, marks = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
-            for first, data, offsets in chunks(batch.column(2)):
+            for first, data, offsets in chunks(unpacked(batch.column(2)), _TOGETHER):
                 listed = [numbers_of(batch.column(4), first + i) for i in range(len(offsets) - 1)]
                 if not any(map(len, listed)):
                     continue
@@ -287,8 +303,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in chunks(batch.column(1)):
+        for batch in _parts(batches):
+            for first, data, offsets in chunks(unpacked(batch.column(1)), _TOGETHER):
                 n = len(offsets) - 1
                 whole = [numbers_of(batch.column(2), first + i) for i in range(n)]
                 change = np.zeros(len(data) + 1, np.int32)
@@ -316,11 +332,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     return (
         found.join(singly, ["doc_id", "mark"], "left")
-        .select("doc_id", "text", "whole", "singly")
+        .select("doc_id", "packed", "whole", "singly")
         .mapInArrow(cut, "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
     )
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    """The batches in parts, so that few texts are unpacked at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     columns = list(zip(*rows)) or [()] * len(schema)
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
