@@ -91,6 +91,8 @@ def test_a_common_phrase_is_not_gathered_in_one_group(spark, monkeypatch):
     shares, apply = [], GroupedData.applyInArrow
 
     def measured(grouped, func, schema):
+        if "range" not in grouped._df.columns:
+            return apply(grouped, func, schema)
         columns = [F.octet_length(name) for name, kind in grouped._df.dtypes if kind == "binary"]
         sizes = [r[1] for r in grouped._df.groupBy("range").agg(F.sum(sum(columns))).collect()]
         shares.append(max(sizes) / sum(sizes))

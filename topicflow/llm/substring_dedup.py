@@ -42,6 +42,8 @@ from topicflow.session import checkpointed
 _TEXT_PER_RANGE = 3 << 20
 #: Strings that one range of the induction takes, about.
 _STRINGS_PER_RANGE = 1 << 17
+#: Bytes of text whose findings are put together at once.
+_TEXT_PER_BUCKET = 8 << 20
 #: Tuples that a task gathers before it settles and passes them on.
 _HELD = 1 << 19
 #: Bytes of text that are looked at together; each takes some hundred bytes of working memory.
@@ -216,23 +218,32 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             whole = _repeats(ids, grams, wholes) & ~notice
             partly = (told | _shared(ids, grams, wholes)) & ~whole & ~notice
         hit = whole | partly
-        rows = [
-            (i, m, n[w].astype(np.uint32).tobytes(), n[~w].astype(np.uint32).tobytes())
-            for i, m, n, w in _by_document(ids[hit], marks[hit], numbers[hit], whole[hit])
-        ]
-        return _table(rows, hits_schema)
+        return _table(_packed(bucket(ids[hit]), ids[hit], marks[hit], numbers[hit], (whole[hit], 1)), findings)
 
-    hits_schema = pa.schema([("doc_id", pa.int64()), ("mark", pa.int32()), ("whole", pa.binary()), ("partly", pa.binary())])
+    # Findings travel to their documents as they came, many in a row: a row for each range and document would be far more.
+    findings = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("ids", "marks", "places", "whole"))])
+    found_type = "bucket int, ids binary, marks binary, places binary, whole binary"
+    bucket_shift = np.uint64(64 - max(1, int(np.ceil(np.log2(size / _TEXT_PER_BUCKET + 1)))))
+
+    def bucket(ids: np.ndarray) -> np.ndarray:
+        return (mix(ids.astype(np.uint64)) >> bucket_shift).astype(np.int64)
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, marks, places, whole = (_long(table.column(c).to_pylist(), n) for c, n in (("ids", 8), ("marks", 2), ("places", 4), ("whole", 1)))
+        documents = _by_document(ids.view(np.int64), marks, places.astype(np.uint32), whole > 0)
+        return _table([(i, m, p[w].tobytes(), p[~w].tobytes()) for i, m, p, w in documents], per_document)
+
+    per_document = pa.schema([("doc_id", pa.int64()), ("mark", pa.int32()), ("whole", pa.binary()), ("partly", pa.binary())])
     hits = checkpointed(
         texts.where("doc_id is not null")
         .select("doc_id", "mark", "text")
         .mapInArrow(sample, "range int, ids binary, marks binary, numbers binary, grams binary, wholes binary")
         .groupBy("range")
-        .applyInArrow(sort, "doc_id bigint, mark int, whole binary, partly binary")
-        .groupBy("doc_id", "mark")
-        .agg(F.collect_list("whole").alias("whole"), F.collect_list("partly").alias("partly"))
+        .applyInArrow(sort, found_type)
+        .groupBy("bucket")
+        .applyInArrow(gather, "doc_id bigint, mark int, whole binary, partly binary")
     )
-    blocks = hits.agg(F.expr("sum(aggregate(partly, 0L, (n, x) -> n + octet_length(x)))") / 4).first()[0] or 0
+    blocks = hits.agg(F.sum(F.octet_length("partly").cast("bigint")) / 4).first()[0] or 0
     string_shift = np.uint64(64 - max(1, int(np.ceil(np.log2(blocks * (width - min(_GRAM, width) + 2) / 2 / _STRINGS_PER_RANGE + 1)))))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +259,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = found.join(hits, ["doc_id", "mark"], "left").select("doc_id", "mark", "packed", "whole", "partly")
 
     def numbers_of(column: pa.Array, i: int) -> np.ndarray:
-        return np.frombuffer(b"".join(column[i].as_py() or []), np.uint32)
+        return np.frombuffer(column[i].as_py() or b"", np.uint32)
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -291,15 +302,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             order = np.lexsort((ids, hashes))
             gone = order[_repeats(ids[order], hashes[order])]
             ids, marks, places = ids[gone], marks[gone], places[gone]
-        return _table([(i, m, p.astype(np.uint32).tobytes()) for i, m, p in _by_document(ids, marks, places)], ends_schema)
+        return _table(_packed(bucket(ids), ids, marks, places, (np.ones(len(ids)), 1)), findings)
 
-    ends_schema = pa.schema([("doc_id", pa.int64()), ("mark", pa.int32()), ("singly", pa.binary())])
     singly = (
         found.mapInArrow(strings, "range int, ids binary, marks binary, places binary, hashes binary")
         .groupBy("range")
-        .applyInArrow(induce, "doc_id bigint, mark int, singly binary")
-        .groupBy("doc_id", "mark")
-        .agg(F.collect_list("singly").alias("singly"))
+        .applyInArrow(induce, found_type)
+        .groupBy("bucket")
+        .applyInArrow(gather, "doc_id bigint, mark int, whole binary, partly binary")
+        .select("doc_id", "mark", F.col("whole").alias("singly"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
