@@ -12,7 +12,7 @@ from topicflow.llm.mixing import leaf_budgets, mix_sources
 from topicflow.llm.packing import pack_documents, token_sequences
 from topicflow.llm.sharding import assign_shards, feistel
 from topicflow.llm.tokens import encode
-from topicflow.llm.toxicity import fit_toxicity, score_toxicity
+from topicflow.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 
 TEXTS = ["It's a test, isn't it?", None, "", "12 3a4 — “quoted”…", "a<|endoftext|>b", "ΣΑΣ É é\tx\r\ny", "word " * 9000, "same", "same"]
 
@@ -100,3 +100,10 @@ def test_naming_a_group_does_not_make_a_text_toxic(spark):
     docs = spark.createDataFrame([(1, "what idiots"), (2, "a fine day"), (3, None), (4, "")], "doc_id bigint, toxicity string").withColumnRenamed("toxicity", "text")
     score = {r["doc_id"]: r["toxicity"] for r in score_toxicity(docs, fair).collect()}
     assert score[1] > 0.7 > score[2] and score[3] == score[4] < 0.7
+
+
+def test_the_label_sample_does_not_depend_on_partitions(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    samples = [labelled_sample(docs.repartition(n), labels.repartition(n + 1), F.lit(True), max_labelled=1900) for n in (1, 7)]
+    assert samples[0] == samples[1] and len(samples[0]) == 1900

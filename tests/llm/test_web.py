@@ -65,3 +65,21 @@ def test_a_small_bad_section_of_a_large_host_is_blocked(spark):
     )
     judged = judge_urls(pages, [], (F.col("page_id") < 100).cast("int"))
     assert judged.where("(verdict = 'block') != (page_id < 100)").count() == 0 and judged.count() == 20000
+
+
+def test_sections_deep_in_a_path_are_told_apart(spark):
+    # Invented addresses that differ only from the fifth segment on.
+    rows = [(i, f"http://a.example/a/b/c/d/{'spam' if i % 2 else 'news'}/x/{i}", i % 2) for i in range(80)]
+    judged = judge_urls(spark.createDataFrame(rows, "page_id bigint, url string, bad int"), [], F.col("bad")).collect()
+    assert all(r["verdict"] == ("block" if r["page_id"] % 2 else "allow") for r in judged)
+    assert {r["template"] for r in judged} == {f"a.example/*/*/*/*/{x}/*/*" for x in ("spam", "news")}
+
+
+def test_every_cut_of_an_archive_is_noticed(spark, scratch_dir):
+    record = warc_record("1", "http://a", b"text")
+    for left in (1, 5, 15, 40, len(record) - 1):
+        with pytest.raises(ValueError, match="ends inside"):
+            list(read_records(io.BytesIO(record + record[:left])))
+    archives = write_archives(spark.createDataFrame([(1, "u", "x")], "page_id bigint, url string, html string"), f"file://{scratch_dir}/one")
+    with pytest.raises(Exception, match="holds 1 records, not 2"):
+        read_archives(archives.withColumn("records", F.lit(2))).collect()

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicflow.llm.tables import named, small
+from topicflow.llm.tables import named, small, unused
 from topicflow.session import checkpointed
 
 #: A leaf's shuffled documents are split into 2 to this power parts, twice, before single documents are ranked.
@@ -136,9 +136,12 @@ def mix_sources(
         .agg(F.max(F.when(F.expr("upto - tokens / 2 <= rest"), F.col("place"))).alias("last"), F.min("finer").alias("finer"))
         .withColumn("last", F.coalesce("last", F.shiftleft("finer", 64 - 2 * _PART_BITS) - 1))  # else all before this part
     )
-    cuts = leaves.alias("l").join(last.alias("r"), same("l", "r"), "left").select(*(F.col(f"l.{n}").alias(f"_of{n}") for n in names), F.col("l.whole").alias("_whole"), F.col("r.last").alias("_last"))
+    whole, end, *of = (unused(docs, name) for name in ("_whole", "_last", *(f"_of{n}" for n in names)))
+    cuts = leaves.alias("l").join(last.alias("r"), same("l", "r"), "left").select(
+        *(F.col(f"l.{n}").alias(o) for n, o in zip(names, of)), F.col("l.whole").alias(whole), F.col("r.last").alias(end)
+    )
     # One row a leaf: sent to the documents if few, so that a large leaf's texts aren't gathered in one task.
     cuts = small(checkpointed(cuts))
-    matched = [c.eqNullSafe(F.col(f"_of{n}")) for n, c in zip(names, levels.values())]
-    extra = F.coalesce((place(F.col("_whole")) <= F.col("_last")).cast("int"), F.lit(0))
-    return docs.join(cuts, matched).select(*map(named, docs.columns), (F.col("_whole") + extra).alias("epochs"))
+    matched = [c.eqNullSafe(F.col(o)) for o, c in zip(of, levels.values())]
+    extra = F.coalesce((place(F.col(whole)) <= F.col(end)).cast("int"), F.lit(0))
+    return docs.join(cuts, matched).select(*map(named, docs.columns), (F.col(whole) + extra).alias("epochs"))

@@ -37,9 +37,8 @@ from topicflow.session import checkpointed
 _SAMPLE = 512
 #: Standard deviations by which a sample may fall short of the threshold.
 _SLACK = 4
-#: Bins of a coarser and cheaper estimate, four bits each, in four longs.  Of these, so many must agree: two texts of
-#: similarity 0.8 agree in 52 on average, and in under 38 once in 10,000.
-_BINS, _BINS_AGREEING = 64, 38
+#: Bins of a coarser and cheaper estimate, four bits each, in four longs.
+_BINS = 64
 
 #: When entry a of a bucket, which is outside its hub's class, has to be aligned with entry b.
 _CLOSE = (
@@ -52,7 +51,7 @@ _CLOSE = (
             f"x{i}", f"(a.s{i} ^ b.s{i})"
         )
         for i in range(4)
-    ) + f" <= {_BINS - _BINS_AGREEING}"
+    ) + f" <= {_BINS} - {{agreeing}}"
     # They meet in the first bucket that they share, not in each.
     " and array_position(zip_with(a.keys, b.keys, (x, y) -> x = y), true) = a.band + 1"
     # The shingles that a linked pair has in common at least, as far as the samples show them; whole texts show all.
@@ -62,6 +61,12 @@ _CLOSE = (
 )
 
 
+def bins_agreeing(threshold: float) -> int:
+    """In how many bins two texts of this similarity agree at least; they agree in fewer about once in 100,000 times."""
+    alike = threshold + (1 - threshold) / 16  # four bits are also equal by chance
+    return max(0, round(_BINS * alike - 4.5 * np.sqrt(_BINS * alike * (1 - alike))))
+
+
 def order_sketches(shingles: np.ndarray, at: np.ndarray, sketches: int, minima: int) -> tuple[np.ndarray, np.ndarray]:
     """Which texts have any shingle, and those texts' sketches.  The arguments are as ``labelled_shingles`` returns them."""
     has = np.diff(at) > 0
@@ -142,12 +147,14 @@ def near_duplicates(
 
     Columns: ``doc_id``, ``class_id`` (the smallest id of the class),
     ``class_size``, ``n_links`` (verified links of its text; 0 if it has
-    none) and ``kept`` (true for the document that stands for the class).
+    none), ``kept`` (true for the document that stands for the class) and
+    ``text_sha256``, which tells rows apart that repeat an id.
 
     Two texts are linked if their shingles of ``words`` words, aligned in
     order, are alike to ``threshold``; classes join linked texts.  Letters'
     case and punctuation do not count.  At the default similarity of 0.8 a
-    pair shares no sketch about once in 5,000 times.
+    pair of long texts shares no sketch about once in 5,000 times, one of texts
+    under ten words about once in 400; a third text often links such a pair.
 
     Equal texts are in one class always, empty and null texts (equal to each
     other) too.  Rows with a null id are left out: nothing could name them.
@@ -227,7 +234,7 @@ def near_duplicates(
     marks = shingled.drop("shingles").join(nodes.select("node", "keys"), "node")
     a = outside.join(marks, "node").alias("a")
     b = placed.join(outside.select("band", "key").distinct(), ["band", "key"], "left_semi").join(marks, "node").alias("b")
-    second = a.join(b, F.expr(_CLOSE.format(threshold=threshold, fraction=2 * threshold / (1 + threshold)))).select(
+    second = a.join(b, F.expr(_CLOSE.format(threshold=threshold, fraction=2 * threshold / (1 + threshold), agreeing=bins_agreeing(threshold)))).select(
         F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
     )
     second = _verified(second, shingled, threshold)
@@ -242,7 +249,7 @@ def near_duplicates(
     return (
         sketched.select("doc_id", "digest")
         .join(named_nodes.join(sizes, "class_id"), "digest")
-        .select("doc_id", "class_id", "class_size", "n_links", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+        .select("doc_id", "class_id", "class_size", "n_links", (F.col("doc_id") == F.col("class_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
     )
 
 

@@ -138,15 +138,19 @@ def fit_toxicity(
 def labelled_sample(docs: DataFrame, labels: DataFrame, learn_from: Column, max_labelled: int = 5_000) -> list[tuple[str, int]]:
     """Up to ``max_labelled`` labelled texts, chosen by a hash of the id, for ``fit_toxicity``.
 
-    ``learn_from`` is a condition on ``doc_id``.  Rows without a text or label are left out.
+    ``learn_from`` is a condition on ``doc_id``.  Rows without a text or label
+    are left out.  The sample and its order don't depend on how the tables are
+    partitioned.
     """
     marked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where(learn_from)
     n = marked.count()
-    # The hash thins the labels to about the bound before any text is joined; the limit makes the bound sure.
-    part = min(1.0, max_labelled / max(n, 1))
-    chosen = marked.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
+    # The hash thins the labels to a little more than the bound before they are ordered by it and cut.
+    part = min(1.0, 1.2 * max_labelled / max(n, 1) + 0.001)
+    place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000))
+    chosen = marked.withColumn("place", place).where(F.col("place") < int(part * 1_000_000)).orderBy("place", "doc_id").limit(max_labelled)
     texts = docs.select(F.col("doc_id"), F.col("text")).where("text is not null")
-    return [(r["text"], int(r["toxic"])) for r in texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").limit(max_labelled).toLocalIterator()]
+    found = texts.join(F.broadcast(chosen), "doc_id").select("place", "doc_id", "text", "toxic").orderBy("place", "doc_id", "text").limit(max_labelled)
+    return [(r["text"], int(r["toxic"])) for r in found.toLocalIterator()]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:

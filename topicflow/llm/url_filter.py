@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,6 @@ from pyspark.sql import functions as F
 from topicflow.llm.tables import named
 from topicflow.session import checkpointed
 
-#: Path segments that make a template; what follows them counts as one more.
-_DEPTH = 4
-
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://``, up to a slash, question mark or hash, with A-Z in lower case; else empty."""
@@ -63,7 +61,7 @@ def judge_urls(
 
     ``bad`` is 1 for pages known to be bad, 0 for good ones and null for the
     rest.  Digits in a path segment become ``#``.  Then the tree of each host
-    is walked from its root.  A branch stays apart only if at least
+    is walked from its root, down to the last segment.  A branch stays apart only if at least
     ``least_known`` of its pages are known and its part of bad pages is over
     ``difference`` standard errors from its parent's, however large the host
     is.  All others merge into the wildcard ``*``.  A template's purity is its
@@ -74,39 +72,38 @@ def judge_urls(
     alike.  An empty table gives an empty result; other columns are only read
     by ``bad``.
     """
-    steps = [f"s{i}" for i in range(_DEPTH + 1)]
-    kept = [f"t{i}" for i in range(_DEPTH + 1)]
     rows = pages.select(named(id_col).alias("page_id"), host_of(named(url_col)).alias("host"), path_of(named(url_col)).alias("path"), bad.cast("double").alias("bad"))
-    parts = F.filter(F.split(F.regexp_replace("path", r"\d+", "#"), "/"), lambda x: x != "")
-    rows = rows.withColumn("parts", parts).select(
-        "page_id", "host", "path", "bad",
-        *(F.coalesce(F.get("parts", F.lit(i)), F.lit("")).alias(s) for i, s in enumerate(steps[:-1])),
-        F.when(F.size("parts") > _DEPTH, "**").otherwise("").alias(steps[-1]),
-    )
-    counts = [F.sum("known").alias("known"), F.sum("bad").alias("bad")]
+    rows = rows.withColumn("parts", F.filter(F.split(F.regexp_replace("path", r"\d+", "#"), "/"), lambda x: x != ""))
     # Addresses of one shape are one row from here on.
-    shapes = checkpointed(
-        rows.groupBy("host", *steps).agg(F.count("bad").alias("known"), F.coalesce(F.sum("bad"), F.lit(0.0)).alias("bad"))
-    )
-    tree = shapes
-    for i, (step, keep) in enumerate(zip(steps, kept)):
-        parent = ["host", *kept[:i]]
-        branches = tree.groupBy(*parent, step).agg(*counts)
-        whole = branches.groupBy(*parent).agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
-        rate = (F.col("all_bad") + 1) / (F.col("all_known") + 2)
-        apart = F.abs(F.col("bad") - F.col("known") * rate) > difference * F.sqrt(F.greatest(F.col("known"), F.lit(1)) * rate * (1 - rate))
-        stays = (F.col(step) == "") | (apart & (F.col("known") >= least_known))
-        merged = branches.join(whole, parent).select(*parent, step, F.when(stays, F.col(step)).otherwise("*").alias(keep))
-        tree = checkpointed(tree.join(merged, [*parent, step]))
+    shapes = checkpointed(rows.groupBy("host", "parts").agg(F.count("bad").alias("known"), F.coalesce(F.sum("bad"), F.lit(0.0)).alias("bad")))
+    branch, settled, depth = shapes.withColumn("kept", F.lit("")), [], 0
+    while True:
+        parents = branch.groupBy("host", "kept").agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
+        branch = checkpointed(branch.join(parents, ["host", "kept"]))
+        # Below a node with too few known pages no branch can stay apart, so the rest of the path is all wildcards.
+        left = F.greatest(F.size("parts") - depth, F.lit(0))
+        ends = (left == 0) | (F.col("all_known") < least_known)
+        settled.append(branch.where(ends).select("host", "parts", "known", "bad", F.concat("kept", F.repeat(F.lit("/*"), left)).alias("kept")))
+        branch = branch.where(~ends).withColumn("step", F.get("parts", F.lit(depth)))
+        if branch.isEmpty():
+            break
+        steps = branch.groupBy("host", "kept", "step").agg(
+            F.sum("known").alias("n"), F.sum("bad").alias("n_bad"), ((F.first("all_bad") + 1) / (F.first("all_known") + 2)).alias("rate")
+        )
+        apart = F.abs(F.col("n_bad") - F.col("n") * F.col("rate")) > difference * F.sqrt(F.greatest("n", F.lit(1)) * F.col("rate") * (1 - F.col("rate")))
+        names = steps.select("host", "kept", "step", F.when(apart & (F.col("n") >= least_known), F.col("step")).otherwise("*").alias("name"))
+        branch = branch.join(names, ["host", "kept", "step"]).select("host", "parts", "known", "bad", F.concat_ws("/", "kept", "name").alias("kept"))
+        depth += 1
+    tree = reduce(DataFrame.union, settled)
     overall = shapes.agg(F.coalesce(F.sum("bad") / F.sum("known"), F.lit(0.0))).first()[0] or 0.0
-    templates = tree.groupBy("host", *kept).agg(*counts).select(
-        "host", *kept, (1 - (F.col("bad") + smoothing * overall) / (F.col("known") + smoothing)).alias("purity")
+    templates = tree.groupBy("host", "kept").agg(F.sum("known").alias("known"), F.sum("bad").alias("bad")).select(
+        "host", "kept", (1 - (F.col("bad") + smoothing * overall) / (F.col("known") + smoothing)).alias("purity")
     )
-    judged = tree.select("host", *steps, *kept).join(templates, ["host", *kept]).select(
-        "host", *steps, F.concat(F.col("host"), F.lit("/"), F.array_join(F.filter(F.array(*kept), lambda x: x != ""), "/")).alias("template"), "purity"
+    judged = tree.select("host", "parts", "kept").join(templates, ["host", "kept"]).select(
+        "host", "parts", F.concat("host", F.when(F.col("kept") == "", "/").otherwise(F.col("kept"))).alias("template"), "purity"
     )
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    return rows.join(judged, ["host", *steps]).select(
+    return rows.join(judged, ["host", "parts"]).select(
         "page_id", "host", "path", rule.alias("rule"), "template", "purity",
         F.coalesce(verdict, F.when(F.col("purity") < limit, "block").otherwise("allow")).alias("verdict"),
     )

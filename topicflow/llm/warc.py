@@ -63,7 +63,7 @@ def _members(stream) -> Iterator[bytes]:
         if unpack.eof:
             yield b"".join(parts)
             unpack, parts = zlib.decompressobj(31), []
-    if any(parts):
+    if parts:  # bytes that followed the last whole record
         raise ValueError("the archive ends inside a record")
 
 
@@ -144,20 +144,26 @@ def write_archives(
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
-    """The records of all archives in column ``path``, with the columns of ``read_records``; one task reads one or more archives."""
+    """The records of all archives, with the columns of ``read_records``; one task reads one or more archives.
+
+    ``archives`` has their ``path`` and the number of ``records`` that each must hold.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch.column(0).to_pylist():
+            for path, records in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 store, place = _at(path)
                 with store.open_input_stream(place, compression=None) as stream:
-                    held, size = [], 0
+                    held, size, count = [], 0, 0
                     for record in read_records(stream):
+                        count += 1
                         size += len(record["payload"] or b"")
                         held.append(record if payloads else record | {"payload": None})
                         if size > 8 * _READ_BYTES:
                             yield pa.RecordBatch.from_pylist(held, schema)
                             held, size = [], 0
+                    if count != records:
+                        raise ValueError(f"{path} holds {count} records, not {records}")
                     yield pa.RecordBatch.from_pylist(held, schema)
 
     schema = pa.schema(
@@ -165,6 +171,6 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
         + [("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
     )
     tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return archives.select("path").repartition(tasks, "path").mapInArrow(
+    return archives.select("path", "records").repartition(tasks, "path").mapInArrow(
         read, "record_type string, record_id string, url string, refers_to string, payload binary, payload_bytes bigint, payload_digest string"
     )
