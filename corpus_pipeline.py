@@ -2,7 +2,8 @@
 
 Each stage takes and returns documents, so that stages can be run, checked and
 resumed one by one; ``run`` writes what each returns and reads it back for the
-next.  The last stage returns the pieces of the packed sequences.
+next.  The last stage returns the pieces of the packed sequences.  Every stage
+takes an empty table and gives an empty one.
 """
 
 from __future__ import annotations
@@ -15,25 +16,26 @@ from topicflow.llm.exact_dedup import mark_copies
 from topicflow.llm.mixing import mix_sources
 from topicflow.llm.near_dedup import near_duplicates
 from topicflow.llm.packing import pack_documents
-from topicflow.llm.tables import without
+from topicflow.llm.tables import keep_marked, unused
 from topicflow.llm.toxicity import score_toxicity
 from topicflow.session import new_run_dir, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that aren't toxic, by a model of the folder's labels."""
-    scored = score_toxicity(docs, queries.toxicity_model(spark, sf_dir), score_col="_toxicity")
-    return scored.where(F.col("_toxicity") < queries.TOXIC).drop("_toxicity")
+    """Documents that aren't toxic, by a model of the folder's labels.  Those without a text stay, and repeated rows too."""
+    score = unused(docs, "toxicity")
+    scored = score_toxicity(docs, queries.toxicity_model(spark, sf_dir), score_col=score)
+    return scored.where(F.col(score) < queries.TOXIC).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return without(docs, mark_copies(docs).where("not kept").select("doc_id"), "doc_id")
+    """One document of each group of equal texts; null counts as empty, and rows equal in id and text as one."""
+    return keep_marked(docs, mark_copies(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near copies."""
-    return without(docs, near_duplicates(docs).where("not kept").select("doc_id"), "doc_id")
+    """One document of each class of near copies; rows without an id stay."""
+    return keep_marked(docs, near_duplicates(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
