@@ -16,8 +16,8 @@ import numpy as np
 
 from topicflow.llm.hashing import prefix_hash, slice_hash
 
-#: Words that a worker remembers before it starts anew: about 150 megabytes.
-_REMEMBERED = 700_000
+#: Words that a worker remembers before it starts anew: some 50 megabytes.
+_REMEMBERED = 250_000
 
 _SPACE, _LETTER, _DIGIT, _OTHER = range(4)
 _kinds = np.full(256, _LETTER, np.uint8)

@@ -62,7 +62,7 @@ class ToxicityModel:
 
         def score(text: str) -> float:
             found = set()
-            if len(known) > 500_000:
+            if len(known) > 150_000:
                 known.clear()
             for word in set(_WORD.findall(text.lower())):
                 hits = known.get(word)
