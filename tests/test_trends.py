@@ -117,6 +117,11 @@ def test_monthly_topic_wording(spark, news):
     same(got.select("month", "topic", "rank", "share", "model_share"), 3, expected)
 
 
+def test_article_terms(spark, news):
+    expected = {k: bf.tagged_terms(text) for k, (_day, text) in news.full.items()}
+    same(jobs.article_terms(spark, news.path), 2, {k: (terms, len(terms)) for k, terms in expected.items()})
+
+
 def test_missing_phrases(spark, news):
     counts, articles = Counter(), Counter()
     for _day, text in news.texts.values():

@@ -37,6 +37,7 @@ from topicflow.session import checkpointed, new_run_dir
 from topicflow.sources import docword as dw
 from topicflow.sources.archive import (
     articles,
+    compact_parsed,
     current_files,
     dated_files,
     headlines,
@@ -110,7 +111,7 @@ def xml_article_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per article of every current well-formed file; malformed files quarantined."""
     t = _tables(spark, tables_dir)
     out = new_run_dir(spark, "xml_article_scan")
-    parsed = parse_files(current_files(t.archive()))
+    parsed = checkpointed(compact_parsed(parse_files(current_files(t.archive()))))  # read twice, parsed once
     quarantine(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     return articles(parsed).select("file_path", "ordinal", "pub_date", "arrived_at", "blocks")
 
@@ -445,22 +446,22 @@ def text_corpus_io(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sector_bags(spark: SparkSession, tables_dir: str, sector: str = "technology") -> DataFrame:
     """Raw-term vocabulary of all articles; bags of the sector's articles."""
     t = _tables(spark, tables_dir)
-    texts = _texts(t)
-    raw = with_terms(texts.select(*KEYS, "pub_date", "text"), "raw")
+    texts = checkpointed(_texts(t).select(*KEYS, "pub_date", "text"))  # the vocabulary and the bags share one parse
+    raw = with_terms(texts, "raw")
     vocab = vo.build_vocabulary(raw)
     selected = daily.select_sector(texts, t.keywords(sector))
     out = f"{new_run_dir(spark, 'sector_bags')}/selected"
     selection.write_text_corpus(selected, out)
     chosen = with_terms(selected.select(*KEYS, "pub_date", "text"), "raw")
     bags = vo.ngram_bags(chosen, vocab.select("term", "term_id"))
-    return bags.join(selected.select(*KEYS, "pub_date"), KEYS).select("file_path", "ordinal", "pub_date", "bag")
+    return bags.join(selected.select(*KEYS, "pub_date"), KEYS).select(*KEYS, "pub_date", "bag")
 
 
 def corpus_bag_preview(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """Raw-term counts of the first ``n`` articles against the whole archive's vocabulary."""
     t = _tables(spark, tables_dir)
-    texts = _texts(t)
-    raw = with_terms(texts.select(*KEYS, "text"), "raw")
+    texts = checkpointed(_texts(t).select(*KEYS, "text"))
+    raw = with_terms(texts, "raw")
     vocab = vo.build_vocabulary(raw)
     first = texts.orderBy("file_path", "ordinal").limit(n).select(*KEYS, "text")
     return vo.term_counts(with_terms(first, "raw"), vocab.select("term", "term_id"))
