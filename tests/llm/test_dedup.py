@@ -3,13 +3,16 @@
 import random
 from collections import defaultdict
 
+import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from topicflow.llm import substring_dedup
+from topicflow.llm import queries, substring_dedup
 from topicflow.llm.components import connected_components
-from topicflow.llm.exact_dedup import mark_copies
+from topicflow.llm.exact_dedup import COPIES_SQL, mark_copies
+from topicflow.llm.filters import packed, repeated_fingerprints, unpacked
 from topicflow.llm.near_dedup import near_duplicates
 from topicflow.llm.substring_dedup import repeated_passages
 
@@ -44,6 +47,41 @@ def test_copies_match_grouping_by_text(spark, texts):
     assert got == {i: (max(g), len(g), i == max(g)) for g in groups.values() for i in g}
 
 
+def test_copies_of_a_whole_table_match_sql(spark, sf001):
+    db = duckdb.connect()
+    db.execute(f"CREATE VIEW documents AS SELECT * FROM '{sf001}/documents.parquet'")
+    assert sorted(map(tuple, queries.exact_copies(spark, sf001).collect())) == sorted(db.execute(COPIES_SQL).fetchall())
+
+
+@pytest.mark.parametrize("entries", [1, 2, 1000])
+def test_filters_keep_every_fingerprint_and_count_in_less_space(entries):
+    rng = np.random.default_rng(entries)
+    values = np.unique(rng.integers(0, 2**58, entries, dtype=np.uint64)) | np.uint64(5 << 58)
+    values[-1] = (6 << 58) - 1
+    counts = np.where(rng.random(len(values)) < 0.02, rng.integers(2, 10**12, len(values)), 1)
+    parts = packed(values, counts, 6)
+    got = unpacked(5, len(values), *parts, 6)
+    assert (got[0] == values).all() and (got[1] == counts).all()
+    assert entries < 1000 or sum(map(len, parts)) < 7 * len(values)
+
+
+def test_merged_filters_find_what_occurs_more_than_once(spark):
+    values = [i * 7919 * 2**40 % 2**64 - 2**63 for i in range(3000)]
+    rows = [(v,) for v in values + values[::3] + [None, None]]
+    found = repeated_fingerprints(spark.createDataFrame(rows, "f bigint").repartition(5), len(rows))
+    assert sorted(r[0] for r in found.collect()) == sorted(values[::3])
+
+
+def test_short_texts_with_one_more_word_are_near_copies(spark):
+    # Invented texts of 8 and 9 words: four of five runs of words are the same.
+    rows = []
+    for i in range(3000):
+        words = " ".join(f"w{i}x{j}" for j in range(8))
+        rows += [(2 * i, words), (2 * i + 1, words + " more")]
+    got = near_duplicates(frame(spark, rows))
+    assert got.where("class_size != 2 or class_id != doc_id - doc_id % 2").count() == 0 and got.count() == 6000
+
+
 def test_near_copies_share_a_class_and_others_stay_alone(spark, texts):
     got = {r["doc_id"]: r["class_id"] for r in near_duplicates(frame(spark, texts)).collect()}
     assert got[1] == got[2] == got[3] == 1

@@ -37,6 +37,8 @@ from topicflow.session import checkpointed
 _SAMPLE = 512
 #: Standard deviations by which a sample may fall short of the threshold.
 _SLACK = 4
+#: Texts of up to this many shingles get _MORE further sketches of two minima: with few shingles, one change spoils many sketches.
+_SHORT, _MORE = 16, 8
 #: Bins of a coarser and cheaper estimate, four bits each, in four longs.
 _BINS = 64
 
@@ -94,6 +96,19 @@ def order_sketches(shingles: np.ndarray, at: np.ndarray, sketches: int, minima:
     return has, keys
 
 
+def all_sketches(shingles: np.ndarray, at: np.ndarray, sketches: int, minima: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every text's sketches one after the other, and where each text's begin; short texts have more of them."""
+    has, keys = order_sketches(shingles, at, sketches, minima)
+    sizes = np.diff(at)
+    short = has & (sizes <= _SHORT)
+    more = order_sketches(shingles[np.repeat(short, sizes)], np.concatenate([[0], np.cumsum(sizes[short])]), _MORE, min(2, minima))[1]
+    starts = np.concatenate([[0], np.cumsum(has * sketches + short * _MORE)])
+    out = np.zeros(starts[-1], np.uint64)
+    out[starts[:-1][has][:, None] + np.arange(sketches)] = keys
+    out[starts[:-1][short][:, None] + sketches + np.arange(_MORE)] = more
+    return out, starts
+
+
 def _marks(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One text's coarse bins, packed into four longs, and its sample of hashes.
 
@@ -152,9 +167,10 @@ def near_duplicates(
 
     Two texts are linked if their shingles of ``words`` words, aligned in
     order, are alike to ``threshold``; classes join linked texts.  Letters'
-    case and punctuation do not count.  At the default similarity of 0.8 a
-    pair of long texts shares no sketch about once in 5,000 times, one of texts
-    under ten words about once in 400; a third text often links such a pair.
+    case and punctuation do not count.  At a similarity of exactly 0.8 a pair
+    shares no sketch about once in 5,000 times, and one of texts under 20 words
+    once in a million; closer pairs are missed less often still, and a third
+    text often links those that are.
 
     Equal texts are in one class always, empty and null texts (equal to each
     other) too.  Rows with a null id are left out: nothing could name them.
@@ -167,10 +183,10 @@ def near_duplicates(
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in chunks(batch.column(2)):
-                has, keys = order_sketches(*labelled_shingles(data, offsets, words), sketches, minima)
-                ends = pa.array(np.concatenate([[0], np.cumsum(has * sketches)]), pa.int32())
+                keys, starts = all_sketches(*labelled_shingles(data, offsets, words), sketches, minima)
+                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(keys.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(i).slice(first, len(has)) for i in (0, 1)), pa.ListArray.from_arrays(ends, pa.array(keys.ravel().view(np.int64)))],
+                    [*(batch.column(i).slice(first, len(lists)) for i in (0, 1)), lists],
                     ["doc_id", "digest", "keys"],
                 )
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicflow.llm.tables import named
+from topicflow.llm.tables import named, small
 from topicflow.session import checkpointed
 
 #: Vectors of one cell (an annulus, or a part of one) at least; in large tables more, so that there are about _CELLS cells.
@@ -143,13 +143,13 @@ def search_inner_products(
 
     n_blocks = max(1, -(-whole.where(is_query).count() // _QUERIES))
     block = F.pmod(F.xxhash64(F.lit("block"), "query_id"), F.lit(n_blocks)).cast("int")
-    blocked = indexed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     cell = ["pivot", "annulus", "part", "block"]
 
     def search(queries: DataFrame, first: bool) -> DataFrame:
         visits = queries.mapInArrow(choose(first), "query_id bigint, q array<double>, pivot int, annulus int, part int").withColumn("block", block)
+        met = checkpointed(visits.select(*cell).distinct())  # vectors go only to blocks with a query that visits their cell
         return checkpointed(
-            blocked.groupBy(*cell).cogroup(visits.groupBy(*cell)).applyInArrow(compare, "query_id bigint, vec_id bigint, score bigint")
+            indexed.join(small(met), cell[:3]).groupBy(*cell).cogroup(visits.groupBy(*cell)).applyInArrow(compare, "query_id bigint, vec_id bigint, score bigint")
         )
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
