@@ -73,6 +73,16 @@ def test_sparse_vector_layout(spark):
     assert v == SparseVector(5, [1, 3], [2.0, 4.0])
 
 
+def test_training_partitions_follow_the_entries(spark, monkeypatch):
+    columns = "file string, doc_id bigint, size int, indices array<int>, values array<double>"
+    vectors = spark.createDataFrame([("f", d, 5, [0, 2], [1.0, 2.0]) for d in range(40)], columns)
+    assert lda.training_corpus(vectors, 5).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(lda, "ENTRIES_PER_PARTITION", 10)
+    corpus = lda.training_corpus(vectors, 5)
+    assert corpus.rdd.getNumPartitions() == 8 and corpus.count() == 40
+    assert lda.training_corpus(vectors, 6).count() == 0
+
+
 def test_matrix_validation(spark, sf001, scratch_dir):
     import pytest
 
