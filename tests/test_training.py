@@ -1,5 +1,6 @@
 """Training jobs: exports read back, held-out documents, numbers of topics, and topics that keep their numbers."""
 
+import glob
 import math
 from collections import Counter, defaultdict
 from itertools import permutations
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from topicflow.operators import model as lda
-from topicflow.plans import jobs, training
+from topicflow.plans import jobs, report, training
+from topicflow.plans.inputs import NewsTables
 from topicflow.plans.report import train_on_vectors
 from topicflow.sources.docword import count_vectors, docword_triples
 from topicflow.sources.files import numbered_lines
@@ -133,3 +135,18 @@ def test_terms_without_documents_have_no_weight(spark, scratch_dir):
     matrix = fitted.matrix(spark)
     assert {r.term_id for r in matrix.where("weight = 0").collect()} == {0, 2, 4} and fitted.n_docs == 2
     lda.validate_matrix(matrix, 5, allow_zero=True)
+
+
+def test_topic_report_from_a_small_corpus(spark, sf001, scratch_dir):
+    rows = report.topic_report(NewsTables(spark, sf001), scratch_dir, max_iter=3).collect()
+    words = {r.pos: r.term for r in spark.read.parquet(f"{sf001}/vocab_lines.parquet").collect()}
+    found = defaultdict(list)
+    for r in sorted(rows, key=lambda r: r["rank"]):
+        found[r.topic].append(r)
+        assert r.term == words[r.term_id]
+    assert sorted(found) == list(range(10)) and all([r["rank"] for r in top] == list(range(1, 11)) for top in found.values())
+    for top in found.values():
+        shares = [r.probability for r in top]
+        assert shares == sorted(shares, reverse=True) and shares[-1] > 0 and sum(shares) <= 1
+    # One partition holds this corpus, so each iteration runs one task a stage and the model is saved by one.
+    assert len(glob.glob(f"{scratch_dir}/model/oldModel/data/topicCounts/part-*")) == 1
