@@ -2,6 +2,7 @@
 
 import glob
 import math
+import os
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -15,7 +16,7 @@ from topicflow.plans import jobs, report, training
 from topicflow.plans.inputs import NewsTables
 from topicflow.plans.report import train_on_vectors
 from topicflow.sources.docword import count_vectors, docword_triples
-from topicflow.sources.files import numbered_lines
+from topicflow.sources.files import numbered_lines, read_archive_folder
 
 
 def test_lines_are_numbered_in_each_file_however_it_is_split(spark, scratch_dir):
@@ -33,6 +34,18 @@ def test_lines_are_numbered_in_each_file_however_it_is_split(spark, scratch_dir)
     assert len(rows) == sum(map(len, texts.values()))
 
 
+def test_many_small_archive_files_take_few_tasks(spark, scratch_dir):
+    expected = {f"2007/0{i % 3 + 1}/15/{i}.xml": f"<nitf>é {i}</nitf>" for i in range(300)}
+    others = ["2006/12/31/1.xml", "2007/01/15/notes.txt", "2007/01/15/below/1.xml", "2007/02/1.xml"]
+    for path, text in {**expected, **dict.fromkeys(others, "<nitf/>")}.items():
+        os.makedirs(os.path.dirname(f"{scratch_dir}/{path}"), exist_ok=True)
+        with open(f"{scratch_dir}/{path}", "w") as out:
+            out.write(text)
+    files = read_archive_folder(spark, scratch_dir, 2007)
+    assert {r.file_path: r.xml for r in files.collect()} == expected
+    assert files.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_archive_export_reads_back_the_counts(spark, odd, scratch_dir):
     archive = [tuple(r) for r in spark.read.parquet(f"{odd}/archive_files.parquet").select("file_path", "xml", "arrived_at").collect()]
     stops = [r.word for r in spark.read.parquet(f"{odd}/stopword_list.parquet").collect()]
