@@ -73,6 +73,20 @@ def test_each_written_file_starts_with_its_own_counts(spark, scratch_dir):
     assert sorted(tuple(map(int, line.split())) for lines in files.values() for line in lines[3:]) == counts
 
 
+def test_no_task_writes_two_files_or_gets_a_whole_split(spark, scratch_dir):
+    counts = spark.range(200).selectExpr("id + 1 as doc", "1L as word", "1L as n")
+    training.write_docword_files(counts, 200, 1, scratch_dir, per_file=10)
+    written = [path.rsplit("part-", 1)[1].split("-")[0] for path in glob.glob(f"{scratch_dir}/file=*/part-*")]
+    assert len(written) == len(set(written)) == 20
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = numbered_lines(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_heldout_documents_are_scored_by_training_counts(spark, sf001):
     trained = {r.term_id: r.n for r in jobs.docword_scan(spark, sf001).groupBy("term_id").agg(F.sum("n").alias("n")).collect()}
     lines = spark.read.parquet(f"{sf001}/heldout_lines.parquet")
