@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 import bruteforce as bf
-from topicflow.plans import jobs
+from topicflow.plans import jobs, trends
 
 
 class News:
@@ -195,3 +195,9 @@ def test_missed_sector_articles(spark, news):
             if score > 0:
                 expected[sector, *k] = (news.texts[k][0], score)
     same(jobs.missed_sector_articles(spark, news.path), 3, expected)
+
+
+def test_phrases_are_counted_in_the_tasks_asked_for(spark):
+    ngrams = spark.createDataFrame([(["zzz_a_b", "zzz_c_d", "zzz_a_b"],), (["zzz_a_b"],), ([],)], "ngrams array<string>")
+    found = trends.missing_phrases(ngrams, spark.createDataFrame([("zzz_c_d",)], "term string"), 1, tasks=3)
+    assert [tuple(r) for r in found.collect()] == [("zzz_a_b", 2, 2, 3, 3.0)]

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicflow.functions.text import STANDARD_NGRAM_PREFIX
-from topicflow.operators.analyze import exploded_terms
 from topicflow.operators.scoring import count_scores, shares_of, topic_ids, top_topic_terms, total_of, wide_matrix
 from topicflow.operators.vocabulary import ARTICLE_KEYS
 from topicflow.session import checkpointed
@@ -99,15 +98,22 @@ def monthly_topic_wording(counts: DataFrame, topic_weights: DataFrame, vocab_lin
     return top.join(words, "term_id", "left").select("month", "topic", "rank", "term_id", "term", (F.col("e") / F.col("whole")).alias("share"), "model_share")
 
 
-def missing_phrases(ngrams: DataFrame, vocab_lines: DataFrame, min_df: int = 5) -> DataFrame:
+def missing_phrases(ngrams: DataFrame, vocab_lines: DataFrame, min_df: int = 5, tasks: int | None = None) -> DataFrame:
     """Word sequences frequent in their own right that the vocabulary lacks, by the C-value of term extraction.
 
     ``ngrams`` are articles with their n-grams.  A phrase's ``value`` is what
     remains of its occurrences after those that the longer frequent phrases
-    around it explain on average, weighted by its length.
+    around it explain on average, weighted by its length.  Most phrases are
+    rare, so they are shuffled as they are and counted only then, in ``tasks``
+    tasks: the more there are, the fewer phrases each has to hold.
     """
-    occurrences = exploded_terms(ngrams, ARTICLE_KEYS, "ngrams").groupBy(*ARTICLE_KEYS, "term").agg(F.count(F.lit(1)).alias("n"))
-    frequent = occurrences.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("n").alias("occurrences")).where(F.col("df") >= min_df)
+    # Equal phrases of an article stand together once sorted, so the one before tells whether a phrase is new to it.
+    ordered = ngrams.select(F.sort_array("ngrams").alias("term"))
+    before = F.concat(F.array(F.lit(None).cast("string")), "term").alias("before")
+    found = ordered.select(F.inline_outer(F.arrays_zip("term", before))).where("term is not null")
+    found = found.select("term", (~F.col("term").eqNullSafe(F.col("before"))).alias("new"))
+    placed = found.repartition(tasks, "term") if tasks else found.repartition("term")
+    frequent = placed.groupBy("term").agg(F.count_if("new").alias("df"), F.count(F.lit(1)).alias("occurrences")).where(F.col("df") >= min_df)
     words = F.split(F.substring("term", len(STANDARD_NGRAM_PREFIX) + 1, 1_000_000_000), "_")
     frequent = checkpointed(frequent.withColumn("words", words).withColumn("n_words", F.size("words")))
 
