@@ -3,6 +3,8 @@
 from collections import Counter
 
 import bruteforce as bf
+from topicflow.operators import vocabulary as vo
+from topicflow.operators.ordinals import assign_dense_ids
 from topicflow.plans import jobs
 
 
@@ -69,3 +71,13 @@ def test_sector_bags_and_preview(spark, odd):
     first_two = sorted(texts)[:2]
     prev = {(r.file_path, r.ordinal, r.term_id): r.n for r in jobs.corpus_bag_preview(spark, odd).collect()}
     assert prev == {(*k, vocab[t]): n for k in first_two for t, n in Counter(raw[k]).items()}
+
+
+def test_dense_ids_and_bags_shuffle_rows_once(spark):
+    words = spark.createDataFrame([(w,) for w in "dbcafe"], "term string")
+    ids = assign_dense_ids(words, ["term"], "term_id", 3)
+    assert {r["term"]: r["term_id"] for r in ids.collect()} == {w: i for i, w in enumerate("abcdef")}
+    assert "row_number" not in ids._jdf.queryExecution().toString()
+    analyzed = spark.createDataFrame([("a", 0, ["b", "a", "b"]), ("a", 0, ["b"]), ("c", 0, [])], "file_path string, ordinal int, terms array<string>")
+    bags = vo.ngram_bags(analyzed, ids)
+    assert {r["file_path"]: [tuple(p) for p in r["bag"]] for r in bags.collect()} == {"a": [(0, 1), (1, 3)], "c": []}

@@ -77,6 +77,18 @@ def exploded_terms(df: DataFrame, keys: list[str], terms_col: str = "terms") ->
     )
 
 
+def counted_terms(df: DataFrame, keys: list[str], terms_col: str = "terms") -> DataFrame:
+    """``(keys..., term, n)``: each row's distinct terms with their occurrences, plus one NULL-term row where there are none.
+
+    Counted within the row: equal terms stand together once the list is sorted.
+    """
+    ordered = df.select(*keys, F.sort_array(terms_col).alias("_all"))
+    new = lambda term, i: F.when((i == 0) | (term != F.get("_all", i - 1)), i)
+    runs = ordered.withColumn("_from", F.filter(F.transform("_all", new), lambda i: i.isNotNull()))
+    pair = lambda i, k: F.struct(F.get("_all", i).alias("term"), (F.coalesce(F.get("_from", k + 1), F.size("_all")) - i).cast("bigint").alias("n"))
+    return runs.select(*keys, F.inline_outer(F.transform("_from", pair)))
+
+
 def term_occurrences(df: DataFrame, keys: list[str], extra: list[str] = (), terms_col: str = "terms") -> DataFrame:
     """``(keys..., extra..., term)`` per term occurrence, plus one NULL-term row per
     article without terms, so that every article reaches per-article aggregates."""

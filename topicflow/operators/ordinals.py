@@ -1,8 +1,8 @@
 """Dense 0-based ids in a global sort order, computed without a single-partition window.
 
 A global ``row_number()`` would pull every row into one task.  Instead rows
-are range-partitioned on the sort key, numbered inside each partition, and
-shifted by the row count of all earlier partitions.  The range-partitioned
+are range-partitioned on the sort key, sorted and numbered inside each partition
+without another shuffle, and shifted by the row count of all earlier partitions.  The numbered
 rows are materialized once in the shared checkpoint folder, so the partition
 each row landed in, and therefore every offset, is fixed even if a task is
 re-run; the result is the same under any input partitioning.
@@ -25,15 +25,13 @@ def assign_dense_ids(
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = checkpointed(
-        df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
-    )
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)) - 1
-    )
+    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    # The partition's number in the upper bits, the row's place in it in the lower 33.
+    ranged = checkpointed(ordered.withColumn("_row", F.monotonically_increasing_id()))
+    part, local = F.shiftright("_row", 33), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
     # One row per partition: small by construction, so the running sum over it
     # and the broadcast back are bounded by the partition count.
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         "_part",
         F.coalesce(
@@ -42,7 +40,8 @@ def assign_dense_ids(
         ).alias("_offset"),
     )
     return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(id_col, (F.col("_local") + F.col("_offset")).cast("bigint"))
-        .drop("_part", "_local", "_offset")
+        ranged.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(id_col, (local + F.col("_offset")).cast("bigint"))
+        .drop("_part", "_row", "_offset")
     )

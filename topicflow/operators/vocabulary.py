@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicflow.operators.analyze import exploded_terms
+from topicflow.operators.analyze import counted_terms, exploded_terms
 from topicflow.operators.ordinals import assign_dense_ids
 
 ARTICLE_KEYS = ["file_path", "ordinal"]
@@ -112,7 +112,8 @@ def ngram_bags(
     analyzed: DataFrame, vocab_ids: DataFrame, keys: list[str] = ARTICLE_KEYS, terms_col: str = "terms"
 ) -> DataFrame:
     """``(keys..., bag)``: sorted ``(term_id, n)`` pairs per article; empty if none known."""
-    occ = _per_article_lists(analyzed, vocab_ids, keys, terms_col)
-    counted = occ.groupBy(*keys, "term_id").agg(F.count(F.lit(1)).alias("n"))
+    # Counted within each article before the join; then one shuffle by article serves both aggregates.
+    known = counted_terms(analyzed, keys, terms_col).join(vocab_ids, "term", "left").select(*keys, "term_id", "n")
+    counted = known.repartition(*keys).groupBy(*keys, "term_id").agg(F.sum("n").alias("n"))
     pair = F.when(F.col("term_id").isNotNull(), F.struct(F.col("term_id"), F.col("n")))
     return counted.groupBy(*keys).agg(F.array_sort(F.collect_list(pair)).cast(BAG_TYPE).alias("bag"))
