@@ -73,6 +73,14 @@ def test_sector_bags_and_preview(spark, odd):
     assert prev == {(*k, vocab[t]): n for k in first_two for t, n in Counter(raw[k]).items()}
 
 
+def test_only_known_terms_and_one_more_row_reach_an_article_s_list(spark):
+    analyzed = spark.createDataFrame([("a", 0, ["x", "y", "z", "k", "k"]), ("b", 0, ["y", "x"]), ("c", 0, [])], "file_path string, ordinal int, terms array<string>")
+    rows = vo._per_article_lists(analyzed, spark.createDataFrame([("k", 7)], "term string, term_id bigint"), vo.ARTICLE_KEYS, "terms")
+    assert Counter(r["file_path"] for r in rows.collect()) == {"a": 3, "b": 1, "c": 1}
+    kept = vo.vocabulary_filter(analyzed, spark.createDataFrame([("k",)], "term string"))
+    assert {r["file_path"]: r["terms"] for r in kept.collect()} == {"a": ["k", "k"], "b": [], "c": []}
+
+
 def test_dense_ids_and_bags_shuffle_rows_once(spark):
     words = spark.createDataFrame([(w,) for w in "dbcafe"], "term string")
     ids = assign_dense_ids(words, ["term"], "term_id", 3)

@@ -77,12 +77,13 @@ def term_counts(
 
 
 def _per_article_lists(
-    analyzed: DataFrame, vocab_ids: DataFrame, keys: list[str], terms_col: str
+    analyzed: DataFrame, vocab_ids: DataFrame, keys: list[str], terms_col: str, found: str = "term_id"
 ) -> DataFrame:
     # Left join so that every article, known terms or not, reaches the
-    # per-article aggregate; unknown occurrences carry a NULL id.
+    # per-article aggregate.  Of the unknown occurrences, which are most, only
+    # an article's first goes on: the lists are sorted, and would spill.
     occ = analyzed.select(*keys, F.posexplode_outer(terms_col).alias("pos", "term"))
-    return occ.join(vocab_ids, "term", "left")
+    return occ.join(vocab_ids, "term", "left").where(F.col(found).isNotNull() | F.col("pos").isNull() | (F.col("pos") == 0))
 
 
 def vocabulary_encode(
@@ -101,7 +102,7 @@ def vocabulary_filter(
 ) -> DataFrame:
     """``(keys..., terms)``: the terms found in the vocabulary, in order, repeats kept."""
     vocab = vocab_terms.select("term").distinct().withColumn("_known", F.lit(True))
-    occ = analyzed.select(*keys, F.posexplode_outer(terms_col).alias("pos", "term")).join(vocab, "term", "left")
+    occ = _per_article_lists(analyzed, vocab, keys, terms_col, "_known")
     known = F.when(F.col("_known"), F.struct("pos", "term"))
     return occ.groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(known)), lambda s: s["term"]).alias("terms")
