@@ -201,3 +201,11 @@ def test_phrases_are_counted_in_the_tasks_asked_for(spark):
     ngrams = spark.createDataFrame([(["zzz_a_b", "zzz_c_d", "zzz_a_b"],), (["zzz_a_b"],), ([],)], "ngrams array<string>")
     found = trends.missing_phrases(ngrams, spark.createDataFrame([("zzz_c_d",)], "term string"), 1, tasks=3)
     assert [tuple(r) for r in found.collect()] == [("zzz_a_b", 2, 2, 3, 3.0)]
+
+
+def test_trending_terms_are_shuffled_by_term_alone(spark):
+    days = [(dt.date(2007, 1, d), str(d), 0, ["old", "new"] if d > 2 else ["old"]) for d in (1, 2, 3)]
+    rows = trends.trending_terms(spark.createDataFrame(days, "pub_date date, file_path string, ordinal int, terms array<string>"), tasks=3)
+    assert [(r["pub_date"].day, r["term"], r["day_articles"], r["prior_articles"]) for r in rows.collect()] == [(3, "new", 1, 0)]
+    plan = rows._jdf.queryExecution().sparkPlan().toString() + rows._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(term" in plan and not re.search(r"hashpartitioning\(pub_date#\d+, term", plan) and "explode" in plan

@@ -13,26 +13,29 @@ from topicflow.operators.vocabulary import ARTICLE_KEYS
 from topicflow.session import checkpointed
 
 
-def trending_terms(analyzed: DataFrame, n: int = 20, days: int = 28) -> DataFrame:
+def trending_terms(analyzed: DataFrame, n: int = 20, days: int = 28, tasks: int | None = None) -> DataFrame:
     """Per day, the ``n`` terms whose share of articles rose most clearly over that of the ``days`` days before.
 
     ``analyzed`` are articles with ``pub_date`` and ``terms``; undated ones are
     left out.  Terms are ranked by the log-likelihood ratio of the day's and
-    the earlier articles with and without the term.  Articles are counted by
-    day and term before anything is shuffled; the calendar windows then read at
-    most one row per term and day.
+    the earlier articles with and without the term.  Terms are shuffled once:
+    where all rows of a term are, its articles are counted by day, and the
+    calendar windows read at most one row per day.  ``tasks`` is in how many
+    tasks; ``analyzed`` is read twice.
     """
-    articles = analyzed.where("pub_date is not null").select(*ARTICLE_KEYS, "pub_date", F.array_distinct("terms").alias("terms"))
-    found = articles.select("pub_date", F.explode_outer(F.concat(F.array(F.lit(None).cast("string")), "terms")).alias("term"))
-    # The NULL term stands for the article itself, so that one pass counts articles and terms.
-    counts = checkpointed(found.groupBy("pub_date", "term").agg(F.count(F.lit(1)).alias("n")).withColumn("day", F.unix_date("pub_date")))
+    dated = analyzed.where("pub_date is not null")
+    found = dated.select("pub_date", F.explode_outer(F.array_distinct("terms")).alias("term")).where("term is not null")
+    placed = found.repartition(tasks, "term") if tasks else found.repartition("term")
+
+    def counted(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy("pub_date", *keys).agg(F.count(F.lit(1)).alias("n")).withColumn("day", F.unix_date("pub_date"))
 
     def before(*keys: str) -> Column:
         return F.coalesce(F.sum("n").over(Window.partitionBy(*keys).orderBy("day").rangeBetween(-days, -1)), F.lit(0))
 
-    totals = counts.where("term is null").select("pub_date", F.col("n").alias("day_all"), before().alias("prior_all"))  # a row per day
-    terms = counts.where("term is not null").select("pub_date", "term", F.col("n").alias("a"), before("term").alias("b"))
-    rows = terms.join(totals, "pub_date").where("prior_all > 0 and a * prior_all > b * day_all")
+    totals = counted(dated).select("pub_date", F.col("n").alias("day_all"), before().alias("prior_all"))  # a row per day
+    terms = counted(placed, "term").select("pub_date", "term", F.col("n").alias("a"), before("term").alias("b"))
+    rows = terms.join(F.broadcast(totals), "pub_date").where("prior_all > 0 and a * prior_all > b * day_all")
 
     def part(observed: str, row: str, column: str) -> Column:
         o, expected = F.expr(observed).cast("double"), F.expr(f"cast({row} as double) * ({column}) / (day_all + prior_all)")
