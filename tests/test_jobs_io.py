@@ -1,6 +1,7 @@
 """Jobs that write tables: sinks, restartable selection, upserts, the article table."""
 
 import datetime as dt
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -135,3 +136,15 @@ def test_upsert_by_hand_with_undated_and_often_delivered_paths(spark, scratch_di
         "loose/b.xml": (None, ts("2007-03-02 10:00:00"), "<b2/>", 2),
         "2007/05/06/c.xml": (dt.date(2007, 5, 6), ts("2007-05-06 08:00:00"), "<c/>", 1),
     }
+
+
+def test_a_replay_leaves_the_current_archive_s_files_alone(spark, scratch_dir):
+    rows = [("2007/01/02/1.xml", "<a/>", dt.datetime(2008, 1, 1)), ("inbox/2.xml", "<b/>", dt.datetime(2008, 1, 1))]
+    schema, table = "file_path string, xml string, arrived_at timestamp", f"{scratch_dir}/current"
+    files = lambda day="": {f for _, _, names in os.walk(f"{table}/files/{day}") for f in names if f.endswith(".parquet")}
+    first = sorted(map(tuple, upsert_archive(spark.createDataFrame(rows, schema), table).collect()))
+    before, dated = files(), files("pub_date=2007-01-02")
+    assert sorted(map(tuple, upsert_archive(spark.createDataFrame(rows, schema), table).collect())) == first and files() == before
+    newer = [*rows, ("inbox/2.xml", "<c/>", dt.datetime(2008, 1, 2))]
+    assert {r["xml"]: r["deliveries"] for r in upsert_archive(spark.createDataFrame(newer, schema), table).collect()} == {"<a/>": 1, "<c/>": 2}
+    assert files("pub_date=2007-01-02") == dated and files() != before

@@ -216,15 +216,26 @@ def merge_deliveries(deliveries: DataFrame, table_path: str, days: DataFrame | N
         )
     )
     merged = checkpointed(latest.join(counts, "file_path").select(*[f.name for f in CURRENT_SCHEMA.fields]))
-    replace_days(pairs, days, f"{table_path}/arrivals", ["pub_date"], "file_path")
     replace_days(merged, days, f"{table_path}/files", ["pub_date"], "file_path")
+    # Last, since a delivery listed here counts as merged.
+    replace_days(pairs, days, f"{table_path}/arrivals", ["pub_date"], "file_path")
     return merged
 
 
 def upsert_archive(deliveries: DataFrame, table_path: str, days: DataFrame | None = None) -> DataFrame:
-    """Merge deliveries into the current-archive table at ``table_path``; return the whole table."""
-    merge_deliveries(deliveries, table_path, days)
-    return read_current_archive(deliveries.sparkSession, table_path)
+    """Merge deliveries into the current-archive table at ``table_path``; return the whole table.
+
+    Without ``days``, only days with a delivery that the table hasn't seen are
+    merged and written, so a replay costs no more than comparing arrivals.
+    """
+    spark = deliveries.sparkSession
+    if days is None:
+        seen = _read_or_empty(spark, f"{table_path}/arrivals", ARRIVALS_SCHEMA, "file_path").select("file_path", "arrived_at")
+        new = deliveries.select("file_path", "arrived_at").join(seen, ["file_path", "arrived_at"], "left_anti")
+        days = checkpointed(new.select(path_date("file_path").alias("pub_date")).distinct())
+    if not days.isEmpty():
+        merge_deliveries(deliveries, table_path, days)
+    return read_current_archive(spark, table_path)
 
 
 def read_current_archive(spark: SparkSession, table_path: str) -> DataFrame:
