@@ -177,3 +177,8 @@ def test_topic_report_from_a_small_corpus(spark, sf001, scratch_dir):
         assert shares == sorted(shares, reverse=True) and shares[-1] > 0 and sum(shares) <= 1
     # One partition holds this corpus, so each iteration runs one task a stage and the model is saved by one.
     assert len(glob.glob(f"{scratch_dir}/model/oldModel/data/topicCounts/part-*")) == 1
+
+
+def test_several_tasks_share_an_iteration_over_a_corpus():
+    sizes = [0, 7_000, 70_000, 700_000, 4_400_000]
+    assert [lda.training_partitions(n) for n in sizes] == [1, 1, 5, 12, 44]
