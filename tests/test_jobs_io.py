@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from topicflow.plans import daily, jobs, selection
-from topicflow.plans.articles import build_article_table, read_quarantine, upsert_archive
+from topicflow.plans.articles import build_article_table, merge_deliveries, read_quarantine, upsert_archive
 from topicflow.plans.inputs import NewsTables
 
 
@@ -148,3 +148,16 @@ def test_a_replay_leaves_the_current_archive_s_files_alone(spark, scratch_dir):
     newer = [*rows, ("inbox/2.xml", "<c/>", dt.datetime(2008, 1, 2))]
     assert {r["xml"]: r["deliveries"] for r in upsert_archive(spark.createDataFrame(newer, schema), table).collect()} == {"<a/>": 1, "<c/>": 2}
     assert files("pub_date=2007-01-02") == dated and files() != before
+
+
+def test_merged_files_lie_by_day_for_writing(spark, scratch_dir):
+    rows = [(f"2007/01/{day:02d}/{i}.xml", "<a/>", dt.datetime(2007, 2, 1)) for day in range(1, 9) for i in range(20)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        merged = merge_deliveries(spark.createDataFrame(rows, "file_path string, xml string, arrived_at timestamp"), f"{scratch_dir}/current")
+        places = merged.select("pub_date", "xml", F.spark_partition_id().alias("task"))
+        tasks = places.groupBy("pub_date").agg(F.count_distinct("task").alias("tasks"), F.count("xml").alias("n")).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert [(r["tasks"], r["n"]) for r in tasks] == [(1, 20)] * 8

@@ -166,6 +166,10 @@ ARRIVALS_SCHEMA = T.StructType(
 )
 
 
+#: Deliveries of a day that one task merges and writes: some hundred megabytes of documents.
+DELIVERIES_PER_PART = 50_000
+
+
 def _of_days(stored: DataFrame, days: DataFrame) -> DataFrame:
     """Stored rows of ``days`` (NULL-safe, so paths without a day are merged too)."""
     # Days are calendar dates, a few hundred per year of archive.
@@ -182,13 +186,13 @@ def merge_deliveries(deliveries: DataFrame, table_path: str, days: DataFrame | N
     count.  Only the days the batch touches are read, merged and replaced.
     The latest arrival wins through one aggregate per path, so an older
     delivery never replaces a newer one; arrivals are a set, so replaying a
-    batch changes nothing.  Both aggregates combine map-side, so replays and
-    a path delivered very often add one partial row per task to the shuffle,
-    never a list of its deliveries.  The merged rows are checkpointed before
+    batch changes nothing.  Documents are shuffled once, by day, a large day
+    in several parts: where a part lies, its paths are merged and its rows
+    written.  The merged rows are checkpointed before
     they replace their partitions, so the write never reads what it
     overwrites.  ``days`` may pass the batch's days when the caller has
     already materialized them.  Returns the merged ``files`` rows of the
-    touched days: ``file_path, arrived_at, xml, deliveries, pub_date``.
+    touched days, placed by day: ``file_path, arrived_at, xml, deliveries, pub_date``.
     """
     spark = deliveries.sparkSession
     incoming = deliveries.select(*ARCHIVE_COLUMNS).withColumn("pub_date", path_date("file_path"))
@@ -203,20 +207,20 @@ def merge_deliveries(deliveries: DataFrame, table_path: str, days: DataFrame | N
         .unionByName(stored_pairs.select(*[f.name for f in ARRIVALS_SCHEMA.fields]))
         .dropDuplicates(["file_path", "arrived_at"])
     )
-    counts = pairs.groupBy("file_path").agg(F.count(F.lit(1)).alias("deliveries"))
     stored = _of_days(_read_or_empty(spark, f"{table_path}/files", CURRENT_SCHEMA, "file_path"), days)
-    latest = (
-        incoming.select("file_path", "arrived_at", "xml", "pub_date")
-        .unionByName(stored.select("file_path", "arrived_at", "xml", "pub_date"))
-        .groupBy("file_path")
-        .agg(
-            F.first("pub_date").alias("pub_date"),
-            F.max("arrived_at").alias("arrived_at"),
-            F.max_by("xml", "arrived_at").alias("xml"),
-        )
+    columns = ["file_path", "pub_date", "arrived_at", "xml"]
+    contents = incoming.select(*columns).unionByName(stored.select(*columns)).withColumn("seen", F.lit(0))
+    # Arrivals join the documents as rows without a time, which count but never win.
+    arrivals = pairs.select("file_path", "pub_date", F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(None).cast("string").alias("xml"), F.lit(1).alias("seen"))
+    sizes = pairs.groupBy("pub_date").agg(F.count(F.lit(1)).alias("n"))  # a row per day
+    parts = F.broadcast(sizes.select(F.col("pub_date").alias("_day"), (1 + F.floor(F.col("n") / DELIVERIES_PER_PART)).alias("_parts")))
+    rows = contents.unionByName(arrivals).where("file_path is not null")
+    rows = rows.join(parts, F.col("pub_date").eqNullSafe(F.col("_day"))).withColumn("_part", F.pmod(F.xxhash64("file_path"), "_parts"))
+    latest = rows.repartition("pub_date", "_part").groupBy("pub_date", "_part", "file_path").agg(
+        F.max("arrived_at").alias("arrived_at"), F.max_by("xml", "arrived_at").alias("xml"), F.sum("seen").alias("deliveries")
     )
-    merged = checkpointed(latest.join(counts, "file_path").select(*[f.name for f in CURRENT_SCHEMA.fields]))
-    replace_days(merged, days, f"{table_path}/files", ["pub_date"], "file_path")
+    merged = checkpointed(latest.select(*[f.name for f in CURRENT_SCHEMA.fields]))
+    replace_days(merged, days, f"{table_path}/files", ["pub_date"], "file_path", placed=True)
     # Last, since a delivery listed here counts as merged.
     replace_days(pairs, days, f"{table_path}/arrivals", ["pub_date"], "file_path")
     return merged

@@ -64,7 +64,7 @@ def apply_deliveries(
     days = checkpointed(batch.select(path_date("file_path").alias("pub_date")).distinct())
     if days.isEmpty():
         return
-    # The merge returns the touched days' current files, already materialized.
+    # The merge returns the touched days' current files, already materialized and placed by day.
     files = merge_deliveries(batch, f"{store}/current", days).select("file_path", "pub_date", "arrived_at", "xml")
     if tables is None:
         # Parsed once for both tables; the touched days are a bounded slice.
@@ -72,11 +72,11 @@ def apply_deliveries(
         try:
             replace_days(
                 _article_rows(parsed).select(*[f.name for f in ARTICLE_SCHEMA.fields]),
-                days, f"{store}/articles", ["pub_date"], "file_path",
+                days, f"{store}/articles", ["pub_date"], "file_path", placed=True,
             )
             replace_days(
                 quarantine(parsed, "pub_date"),
-                days, f"{store}/quarantine", ["pub_date"], "file_path",
+                days, f"{store}/quarantine", ["pub_date"], "file_path", placed=True,
             )
         finally:
             parsed.unpersist()
