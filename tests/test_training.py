@@ -15,6 +15,7 @@ from topicflow.operators import model as lda
 from topicflow.plans import jobs, report, training
 from topicflow.plans.inputs import NewsTables
 from topicflow.plans.report import train_on_vectors
+from topicflow.sources.dense import read_dense_counts
 from topicflow.sources.docword import count_vectors, docword_triples
 from topicflow.sources.files import numbered_lines, read_archive_folder
 
@@ -182,3 +183,18 @@ def test_topic_report_from_a_small_corpus(spark, sf001, scratch_dir):
 def test_several_tasks_share_an_iteration_over_a_corpus():
     sizes = [0, 7_000, 70_000, 700_000, 4_400_000]
     assert [lda.training_partitions(n) for n in sizes] == [1, 1, 5, 12, 44]
+
+
+def test_dense_lines_are_numbered_over_files_where_they_are_read(spark, scratch_dir):
+    for name, first in (("b", 300), ("a", 0)):
+        with open(f"{scratch_dir}/{name}.txt", "w") as out:
+            out.writelines(f"{i}.0 0.0\n" for i in range(first, first + 300))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "700")
+    try:
+        dense = read_dense_counts(spark, scratch_dir)
+        assert sorted((r.line_id, r.counts[0]) for r in dense.collect()) == [(i, float(i)) for i in range(600)]
+    finally:
+        spark.conf.set(setting, before)
+    assert "FileScan text" in dense._jdf.queryExecution().executedPlan().toString()  # not a sorted copy of the lines

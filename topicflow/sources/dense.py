@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicflow.operators.ordinals import assign_dense_ids
-
 
 def read_dense_counts(spark: SparkSession, path: str) -> DataFrame:
     """``line_id, counts``: every line of the text files at ``path``, numbered from 0.
 
     Line numbers follow file order, then the byte offset of each split, then
-    the row order inside the split, all taken at the scan; dense ids are then
-    assigned without pulling the lines into one task.
+    the row order inside the split, all taken at the scan.  Lines are counted
+    within their split; a narrow pass over the files tells how many come
+    before it.  That is one row a split, which is broadcast, so no line is shuffled.
     """
     lines = spark.read.text(path).select(
         F.col("value"),
@@ -21,7 +20,10 @@ def read_dense_counts(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    numbered = assign_dense_ids(lines, ["_file", "_start", "_row"], "line_id")
+    splits = lines.groupBy("_file", "_start").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    places = splits.select("_file", "_start", (before - F.col("_first")).alias("_shift"))
+    numbered = lines.join(F.broadcast(places), ["_file", "_start"]).withColumn("line_id", F.col("_row") + F.col("_shift"))
     counts = F.transform(
         F.filter(F.split(F.trim(F.col("value")), " ", -1), lambda x: x != F.lit("")),
         lambda x: x.cast("double"),
