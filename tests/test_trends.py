@@ -209,3 +209,13 @@ def test_trending_terms_are_shuffled_by_term_alone(spark):
     assert [(r["pub_date"].day, r["term"], r["day_articles"], r["prior_articles"]) for r in rows.collect()] == [(3, "new", 1, 0)]
     plan = rows._jdf.queryExecution().sparkPlan().toString() + rows._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(term" in plan and not re.search(r"hashpartitioning\(pub_date#\d+, term", plan) and "explode" in plan
+
+
+def test_monthly_wording_deals_articles_over_the_tasks_asked_for(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(trends, "checkpointed", lambda df: stored.append(df) or df)
+    counts = spark.createDataFrame([("a", 0, dt.date(2007, 1, 2), 0, 3), ("b", 0, dt.date(2007, 1, 3), 1, 1)], "file_path string, ordinal int, pub_date date, term_id bigint, n bigint")
+    weights = spark.createDataFrame([(0, 0, 1.0), (1, 1, 1.0)], "term_id bigint, topic int, weight double")
+    rows = trends.monthly_topic_wording(counts, weights, spark.createDataFrame([(0, "x"), (1, "y")], "pos int, term string"), tasks=7)
+    assert sorted((r["topic"], r["term"], r["share"]) for r in rows.collect()) == [(0, "x", 1.0), (1, "y", 1.0)]
+    assert re.search(r"hashpartitioning\(file_path#\d+, ordinal#\d+, 7\)", stored[1]._jdf.queryExecution().executedPlan().toString())

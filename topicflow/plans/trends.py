@@ -73,14 +73,17 @@ def sector_topic_series(mixes: DataFrame, sectors: DataFrame, topic_weights: Dat
     )
 
 
-def monthly_topic_wording(counts: DataFrame, topic_weights: DataFrame, vocab_lines: DataFrame, n: int = 20) -> DataFrame:
+def monthly_topic_wording(counts: DataFrame, topic_weights: DataFrame, vocab_lines: DataFrame, n: int = 20, tasks: int | None = None) -> DataFrame:
     """Per month and topic, the ``n`` terms that make up most of the topic in that month's articles.
 
     ``counts`` are articles' term counts with ``pub_date``.  An article deals
     out its occurrences of a term over the topics, by its own mix and by how
     much of each topic the term is in the stored matrix (``model_share``).
+    Articles are dealt over ``tasks`` tasks, which find their mixes and join them
+    to the counts: the more there are, the fewer counts each has to sort.
     """
     counts = checkpointed(counts.where("pub_date is not null").select(*ARTICLE_KEYS, "pub_date", "term_id", "n"))
+    counts = counts.repartition(tasks, *ARTICLE_KEYS) if tasks else counts.repartition(*ARTICLE_KEYS)
     topics = topic_ids(topic_weights)
     totals = topic_weights.groupBy("topic").agg(F.sum("weight").alias("whole"))
     phi = topic_weights.join(F.broadcast(totals), "topic").select("term_id", "topic", (F.col("weight") / F.col("whole")).alias("weight"))  # a row per topic
