@@ -88,3 +88,10 @@ def test_long_text_is_linear(spark):
     text = " ".join(f"Word{i % 50} alpha beta" for i in range(6000))
     n = terms(spark, text, "raw", max_n=5)
     assert len(n) == len(bf.raw_terms(text, 5))
+
+
+def test_terms_are_made_without_repeated_work(spark):
+    df = spark.createDataFrame([("Intel cannot wait",)], "text string")
+    plan = with_terms(df, "tagged", max_n=5)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 2  # letters, then every contraction at once
+    assert "array_join(" not in plan  # a longer n-gram is a shorter one and a word

@@ -61,10 +61,9 @@ def split_tokens(clean: Column | str) -> Column:
 
 
 def _split_contractions(clean: Column) -> Column:
-    out = clean
-    for first, second in SPLIT_CONTRACTIONS:
-        out = F.regexp_replace(out, rf"(?i)\b({first})({second})\b", "$1 $2")
-    return out
+    # One pass for all pairs: no second part is the first part of another.
+    firsts = "|".join(rf"{first}(?={second}\b)" for first, second in SPLIT_CONTRACTIONS)
+    return F.regexp_replace(clean, rf"(?i)\b({firsts})", "$1 ")
 
 
 def word_tokens(clean: Column | str) -> Column:
@@ -98,22 +97,22 @@ def ngram_range(tokens: Column | str, prefix: str, max_n: int = DEFAULT_MAX_N) -
 
     Each n-gram is ``prefix`` followed by its tokens joined by ``_``.  ``L``
     tokens give ``max(L - n + 1, 0)`` n-grams of each ``n``; no padding.
-    ``tokens`` should name a column: the lambdas read it once per n-gram.
+    ``tokens`` should name a column, as it is read once per n.  Each n-gram is
+    the shorter one that starts at the same token, and one token more.
     """
     t = _col(tokens)
     if max_n < 2:
         return empty_strings()
-    size = F.size(t)
 
-    def gram_of_length(n: int):
-        # A one-argument lambda: transform treats a second argument as the index.
-        return lambda i: F.concat(F.lit(prefix), F.array_join(F.slice(t, i, n), "_"))
+    def with_longer(grams: Column, n: Column) -> Column:
+        """``grams``, a list for each length so far, with the list for length ``n``."""
+        shorter = F.element_at(grams, -1)
+        longer = F.transform(F.slice(t, n, F.size(t)), lambda w, i: F.concat(F.get(shorter, i), F.lit("_"), w))
+        return F.concat(grams, F.array(longer))
 
-    per_n = []
-    for n in range(2, max_n + 1):
-        grams = F.transform(F.sequence(F.lit(1), size - n + 1), gram_of_length(n))
-        per_n.append(F.when(size >= n, grams).otherwise(empty_strings()))
-    return F.concat(*per_n) if len(per_n) > 1 else per_n[0]
+    single = F.transform(t, lambda w: F.concat(F.lit(prefix), w))
+    grams = F.aggregate(F.sequence(F.lit(2), F.lit(max_n)), F.array(single), with_longer)
+    return F.coalesce(F.flatten(F.slice(grams, 2, max_n - 1)), empty_strings())
 
 
 def standard_unigrams(tokens: Column | str) -> Column:
